@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railprice.plans import lead_time
+from railprice.plans import channels, comparisons, lead_time, rollups, timetable, trajectory
 from railprice.sources import fare_logs
 from railprice.sources.tables import read_table
 
@@ -69,3 +69,137 @@ def departure_hour_lead_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def journey_lead_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium of booking one day ahead over thirty days ahead, per route and site."""
     return lead_time.journey_lead_premium(log_fares(spark, data_dir))
+
+
+# ------------------------------------------------------------------- comparisons
+
+def price_by_operator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price statistics per route, site and carrier."""
+    return comparisons.price_by_operator(log_fares(spark, data_dir))
+
+def period_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices and euros per minute per departure period and site."""
+    return comparisons.period_site_summary(log_fares(spark, data_dir))
+
+def weekday_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per weekday of travel, route and site."""
+    return comparisons.weekday_price_profile(log_fares(spark, data_dir))
+
+def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-euro price bins per route and site."""
+    return comparisons.price_histogram(log_fares(spark, data_dir))
+
+def route_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes ranked by euros per minute."""
+    return comparisons.route_value_ranking(log_fares(spark, data_dir))
+
+def cheapest_departure_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheapest departure hour per route."""
+    return comparisons.cheapest_departure_hours(log_fares(spark, data_dir))
+
+def carrier_share_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier shares of distinct journeys per route and site."""
+    return comparisons.carrier_share_by_route(log_fares(spark, data_dir))
+
+def cheapest_offer_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheapest journey per route, travel day and capture day."""
+    return comparisons.cheapest_offer_per_trip(log_fares(spark, data_dir))
+
+def cheapest_carrier_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each carrier is the cheapest of a search."""
+    return comparisons.cheapest_carrier_frequency(log_fares(spark, data_dir))
+
+def price_rank_within_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of every fare within its search result."""
+    return comparisons.price_rank_within_search(log_fares(spark, data_dir))
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares far from their group's median by the MAD score."""
+    return comparisons.price_outliers(log_fares(spark, data_dir))
+
+
+# -------------------------------------------------------------------- trajectory
+
+def fare_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price history of every journey on every site."""
+    return trajectory.fare_trajectory(log_fares(spark, data_dir))
+
+def journey_price_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First, last and extreme prices of every journey on every site."""
+    return trajectory.journey_price_span(log_fares(spark, data_dir))
+
+def price_volatility_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price moves between captures per route and site."""
+    return trajectory.price_volatility_by_route(log_fares(spark, data_dir))
+
+
+# --------------------------------------------------------------------- timetable
+
+def timetable_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inferred timetable per route and carrier."""
+    return timetable.timetable_inference(log_fares(spark, data_dir))
+
+def timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures added or dropped at the timetable change."""
+    return timetable.timetable_changes(log_fares(spark, data_dir))
+
+def overnight_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys arriving after midnight."""
+    return timetable.overnight_journeys(log_fares(spark, data_dir))
+
+def link_shifted_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departure clocks linked across small timetable shifts."""
+    return timetable.link_shifted_departures(log_fares(spark, data_dir))
+
+def duration_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored durations against the clocks, per site."""
+    return timetable.duration_consistency_check(log_fares(spark, data_dir))
+
+
+# ----------------------------------------------------------------------- rollups
+
+def monthly_route_site_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price summary with route and overall roll-ups."""
+    return rollups.monthly_route_site_rollup(log_fares(spark, data_dir))
+
+def site_carrier_lead_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price cube over site, carrier and lead time."""
+    return rollups.site_carrier_lead_cube(log_fares(spark, data_dir))
+
+def rolling_route_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day rolling mean of each route's daily mean price."""
+    return rollups.rolling_route_price_index(log_fares(spark, data_dir))
+
+def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate price quantiles per route and site."""
+    return rollups.price_quantiles_approx(log_fares(spark, data_dir))
+
+def distinct_journeys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct journeys per route and month."""
+    return rollups.distinct_journeys_approx(log_fares(spark, data_dir))
+
+def fare_sample_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random review sample of up to 200 fares per route."""
+    return rollups.fare_sample_by_route(log_fares(spark, data_dir))
+
+
+# ----------------------------------------------------------------------- channels
+
+def match_channel_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reseller and operator prices paired per journey and capture day."""
+    return channels.match_channel_offers(log_fares(spark, data_dir))
+
+
+def channel_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reseller price gap per route and operator site."""
+    return channels.channel_price_gap(channels.match_channel_offers(log_fares(spark, data_dir)))
+
+
+def reseller_markup_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly reseller price gap per operator site."""
+    return channels.reseller_markup_trend(channels.match_channel_offers(log_fares(spark, data_dir)))
+
+
+def channel_only_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys listed on only one channel on a capture day."""
+    return channels.channel_only_journeys(log_fares(spark, data_dir))
