@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railprice.operators import pages
 from railprice.plans import channels, comparisons, lead_time, rollups, timetable, trajectory
 from railprice.sources import fare_logs
 from railprice.sources.tables import read_table
@@ -203,3 +204,65 @@ def reseller_markup_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_only_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys listed on only one channel on a capture day."""
     return channels.channel_only_journeys(log_fares(spark, data_dir))
+
+
+# -------------------------------------------------------------------------- pages
+
+def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured pages parsed once, deduplicated and joined to their ok searches."""
+    snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "html"])
+    searches = read_table(spark, data_dir, "search_log")
+    return pages.page_manifest(pages.parse_pages(snapshots), searches)
+
+
+def page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare rows extracted from all captured pages."""
+    return pages.load_page_fares(page_manifest(spark, data_dir))
+
+
+def load_page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares of all captured pages of the three sites."""
+    return page_fares(spark, data_dir)
+
+
+def ouigo_page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares of captured Ouigo pages."""
+    return pages.ouigo_page_fares(page_manifest(spark, data_dir))
+
+
+def renfe_page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares of captured Renfe pages."""
+    return pages.renfe_page_fares(page_manifest(spark, data_dir))
+
+
+def trainline_page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares of captured reseller pages."""
+    return pages.trainline_page_fares(page_manifest(spark, data_dir))
+
+
+def explode_journey_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journey cards of every captured page in document order."""
+    return pages.explode_journey_cards(page_manifest(spark, data_dir))
+
+
+def extract_carrier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logo labels of captured Renfe pages."""
+    return pages.extract_carrier_labels(page_manifest(spark, data_dir))
+
+
+def dedup_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First copy and copy count of repeated reseller cards per page."""
+    return pages.dedup_journeys(page_manifest(spark, data_dir))
+
+
+def audit_carrier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card and logo counts of Renfe pages."""
+    return pages.audit_carrier_counts(page_manifest(spark, data_dir))
+
+
+def page_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each captured page did or did not yield fares."""
+    manifest = page_manifest(spark, data_dir)
+    snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "html"])
+    return pages.page_parse_audit(snapshots, read_table(spark, data_dir, "search_log"),
+                                  manifest, pages.load_page_fares(manifest))
