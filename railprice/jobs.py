@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railprice.operators import pages
-from railprice.plans import channels, comparisons, lead_time, rollups, timetable, trajectory
+from railprice.operators import pages, rendered
+from railprice.plans import (channels, comparisons, fare_table, lead_time, rollups, searches,
+                             timetable, trajectory)
+from railprice.session import fresh_dir
 from railprice.sources import fare_logs
 from railprice.sources.tables import read_table
 
@@ -266,3 +268,126 @@ def page_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "html"])
     return pages.page_parse_audit(snapshots, read_table(spark, data_dir, "search_log"),
                                   manifest, pages.load_page_fares(manifest))
+
+
+# ------------------------------------------------------------------ rendered cards
+
+def rendered_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare rows of browser-rendered Ouigo and Renfe cards."""
+    return rendered.load_rendered_fares(
+        read_table(spark, data_dir, "rendered_cards"),
+        read_table(spark, data_dir, "carrier_logos"),
+        read_table(spark, data_dir, "search_log"))
+
+
+def load_rendered_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares of rendered Ouigo and Renfe cards."""
+    return rendered_fares(spark, data_dir)
+
+
+def station_label_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station labels on rendered Ouigo cards and their cities."""
+    return rendered.station_label_catalog(read_table(spark, data_dir, "rendered_cards"),
+                                          read_table(spark, data_dir, "search_log"))
+
+
+# ----------------------------------------------------------------------- searches
+
+def build_search_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily search grid expanded from the route plan."""
+    return searches.build_search_grid(read_table(spark, data_dir, "route_plan"))
+
+
+def missing_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned searches without a successful run."""
+    return searches.missing_captures(build_search_grid(spark, data_dir),
+                                     read_table(spark, data_dir, "search_log"))
+
+
+def daily_capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches run, succeeded and captured per day and site."""
+    return searches.daily_capture_coverage(
+        read_table(spark, data_dir, "search_log"),
+        read_table(spark, data_dir, "page_snapshots", ["search_id"]),
+        read_table(spark, data_dir, "rendered_cards", ["search_id"]))
+
+
+def rerun_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches run more than once."""
+    return searches.rerun_searches(read_table(spark, data_dir, "search_log"))
+
+
+def calendar_mismatch_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches whose travel day is not capture day plus lead."""
+    return searches.calendar_mismatch_searches(read_table(spark, data_dir, "search_log"))
+
+
+def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages landed on a later day than captured."""
+    return searches.late_landings(read_table(spark, data_dir, "page_snapshots",
+                                             ["snapshot_id", "search_id", "file_path",
+                                              "captured_at", "landed_at"]))
+
+
+def duplicate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages delivered more than once."""
+    return searches.duplicate_snapshots(read_table(spark, data_dir, "page_snapshots"))
+
+
+def resolve_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station picked from each site's autocomplete list."""
+    return searches.resolve_stations(read_table(spark, data_dir, "station_requests"),
+                                     read_table(spark, data_dir, "station_suggestions"))
+
+
+def route_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches and fares per site and requested route."""
+    manifest = page_manifest(spark, data_dir)
+    page = pages.load_page_fares(manifest, ("search_id",)).select("search_id", "price")
+    rend = rendered_fares(spark, data_dir).select("search_id", "price")
+    return searches.route_site_coverage(read_table(spark, data_dir, "search_log"),
+                                        page.unionByName(rend))
+
+
+def search_yield_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards and fares per parsed page, per site and route."""
+    manifest = page_manifest(spark, data_dir)
+    snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "html"])
+    log = read_table(spark, data_dir, "search_log")
+    audit = pages.page_parse_audit(snapshots, log, manifest, pages.load_page_fares(manifest))
+    return searches.search_yield_by_site(audit, log)
+
+
+def unpriced_share_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of unpriced journeys per site and lead time, from captured pages."""
+    return searches.unpriced_share_by_lead(page_fares(spark, data_dir))
+
+
+# --------------------------------------------------------------- page analyses
+
+def channel_gap_from_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reseller price gap computed from captured pages."""
+    return channels.channel_price_gap(channels.match_channel_offers(page_fares(spark, data_dir)))
+
+
+def log_capture_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations whose log price differs from the captured page price."""
+    return fare_table.log_capture_reconcile(log_fares(spark, data_dir), page_fares(spark, data_dir))
+
+
+def all_source_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare rows of every source with their ``source`` tag, repeats kept."""
+    return fare_table.tag_sources(log_fares(spark, data_dir), page_fares(spark, data_dir),
+                                  rendered_fares(spark, data_dir))
+
+
+def lead_time_report_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead-time price report over logs, captured pages and rendered cards."""
+    return fare_table.lead_time_report(all_source_fares(spark, data_dir))
+
+
+def build_fare_table(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Rebuild the fare table from every source into ``table_root`` (a new folder
+    under the shared folder by default) and return it as read back."""
+    root = table_root or fresh_dir(spark, "fare_table")
+    return fare_table.build_fare_table(spark, all_source_fares(spark, data_dir), root)

@@ -45,6 +45,7 @@ PARSED_SCHEMA = (
     "times: ARRAY<STRING>, price_text: STRING, carrier_text: STRING, fare_text: STRING>>, "
     "labels ARRAY<STRING>"
 )
+PAGE_KEYS = ("snapshot_id", "card_pos")
 SEARCH_COLUMNS = ["search_id", "scrapping_web", "origin", "destination", "scrapping_date",
                   "lead_days", "departure_date"]
 
@@ -190,15 +191,15 @@ def _fares(df: DataFrame, cols: dict, keys: list[str]) -> DataFrame:
     return conform(df.withColumns(cols), keys)
 
 
-def ouigo_page_fares(manifest: DataFrame) -> DataFrame:
+def ouigo_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
     """Fares of Ouigo pages: one row per card, unpriced cards kept."""
     cards = page_cards(manifest.where(F.col("scrapping_web") == "Ouigo"))
     card = F.col("card")
     cols = ouigo_fare_columns(card["card_text"], lambda i: _lines(card, i))
-    return _fares(cards, cols, ["snapshot_id", "card_pos"])
+    return _fares(cards, cols, list(keys))
 
 
-def renfe_page_fares(manifest: DataFrame) -> DataFrame:
+def renfe_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
     """Fares of Renfe pages; card n takes logo label n, and a page whose label count
     differs from its card count gives no rows."""
     pages = (manifest.where(F.col("scrapping_web") == "Renfe")
@@ -208,7 +209,7 @@ def renfe_page_fares(manifest: DataFrame) -> DataFrame:
     card = F.col("card")
     carrier = F.element_at(F.col("carriers"), F.col("card_pos") + 1)
     cols = renfe_fare_columns(card["card_text"], card["fare_text"], carrier)
-    return _fares(cards, cols, ["snapshot_id", "card_pos"])
+    return _fares(cards, cols, list(keys))
 
 
 def trainline_first_cards(manifest: DataFrame) -> DataFrame:
@@ -220,7 +221,7 @@ def trainline_first_cards(manifest: DataFrame) -> DataFrame:
                     F.col("_p.card").alias("card")).drop("_p"))
 
 
-def trainline_page_fares(manifest: DataFrame) -> DataFrame:
+def trainline_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
     """Reseller fares: first copy of each repeated card, carriers recoded, unpriced
     cards dropped (after the first-copy rule)."""
     cards = trainline_first_cards(manifest)
@@ -241,14 +242,15 @@ def trainline_page_fares(manifest: DataFrame) -> DataFrame:
         "price": T.parse_price(card["price_text"]),
         "train_company": T.recode_reseller_carrier(carrier),
     }
-    return _fares(cards, cols, ["snapshot_id", "card_pos"]).where(F.col("price").isNotNull())
+    return _fares(cards, cols, list(keys)).where(F.col("price").isNotNull())
 
 
-def load_page_fares(manifest: DataFrame) -> DataFrame:
-    """Fares of all captured pages of the three sites, keyed by snapshot and card."""
-    return (ouigo_page_fares(manifest)
-            .unionByName(renfe_page_fares(manifest))
-            .unionByName(trainline_page_fares(manifest)))
+def load_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
+    """Fares of all captured pages of the three sites, keyed by snapshot and card
+    (``keys`` may add manifest columns such as ``search_id``)."""
+    return (ouigo_page_fares(manifest, keys)
+            .unionByName(renfe_page_fares(manifest, keys))
+            .unionByName(trainline_page_fares(manifest, keys)))
 
 
 def explode_journey_cards(manifest: DataFrame) -> DataFrame:
@@ -286,7 +288,8 @@ def audit_carrier_counts(manifest: DataFrame) -> DataFrame:
 
 def page_parse_audit(snapshots: DataFrame, search_log: DataFrame, manifest: DataFrame,
                      fares: DataFrame) -> DataFrame:
-    """Per distinct page: why it did or did not yield fares, with card and fare counts."""
+    """Per distinct page: why it did or did not yield fares, with card and fare counts
+    (and the page's ``search_id``)."""
     pages = snapshots.select("snapshot_id", "search_id", F.col("html").isNull().alias("_no_html")) \
         .dropDuplicates(["snapshot_id"])
     searches = search_log.select("search_id", "scrapping_web", (F.col("status") == "ok").alias("_ok"))
@@ -300,7 +303,7 @@ def page_parse_audit(snapshots: DataFrame, search_log: DataFrame, manifest: Data
               .when(F.coalesce(F.col("_cards"), F.lit(0)) == 0, "no_cards")
               .otherwise("ok"))
     n_cards = F.when(status.isin("no_html", "orphan"), F.lit(0)).otherwise(F.coalesce("_cards", F.lit(0)))
-    return joined.select("snapshot_id", "scrapping_web", status.alias("status"),
+    return joined.select("snapshot_id", "search_id", "scrapping_web", status.alias("status"),
                          n_cards.cast("bigint").alias("n_cards"),
                          F.coalesce("_fares", F.lit(0)).cast("bigint").alias("n_fares"))
 
