@@ -43,13 +43,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
             .agg(F.max(_strip_cr(F.col("line")) == F.lit(FARE_LOG_HEADER)).alias("header_ok")))
 
 
-def classify_log_lines(lines: DataFrame) -> DataFrame:
+def classify_log_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every input line with its outcome and, for data lines, its typed fields.
 
     Output columns: ``log_file``, ``line_no``, the 11 fare columns, ``outcome``
     (``accepted``, ``header`` or ``rejected``) and ``reason`` (NULL unless rejected).
+    ``headers`` (``log_file``, ``header_ok``) defaults to the headers among ``lines``;
+    an incremental import passes the headers seen so far.
     """
-    headers = broadcast_if_small(file_headers(lines))
+    headers = broadcast_if_small(file_headers(lines) if headers is None else headers)
     body = _strip_cr(F.col("line"))
     fields = F.split(body, ",", -1)
     raw = {name: null_if_missing(utrim(F.get(fields, i))) for i, name in enumerate(FARE_COLUMNS)}
