@@ -15,7 +15,8 @@ from railprice.operators import pages, rendered
 from railprice.plans import (channels, comparisons, fare_table, lead_time, rollups, searches,
                              timetable, trajectory)
 from railprice.session import fresh_dir
-from railprice.sources import fare_logs
+from railprice.schema import FARE_COLUMNS
+from railprice.sources import fare_logs, fare_store
 from railprice.sources.tables import read_table
 
 
@@ -391,3 +392,25 @@ def build_fare_table(spark: SparkSession, data_dir: str, table_root: str | None
     under the shared folder by default) and return it as read back."""
     root = table_root or fresh_dir(spark, "fare_table")
     return fare_table.build_fare_table(spark, all_source_fares(spark, data_dir), root)
+
+
+# ------------------------------------------------------------------- fare stores
+
+def append_fares(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Append the imported log fares twice to a CSV log folder (a new folder under
+    the shared folder by default) and read the folder back: every row appears
+    twice, since appends never deduplicate."""
+    target = folder or fresh_dir(spark, "fare_logs_csv")
+    batch = log_fares(spark, data_dir).select(*FARE_COLUMNS)
+    fare_store.append_fares(batch, target)
+    fare_store.append_fares(batch, target)
+    return fare_store.read_fare_csv(spark, target)
+
+
+def upsert_fare_observations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge log fares, then captured-page fares, into an observation table keyed by
+    observation (a new table under the shared folder by default); return the table."""
+    target = root or fresh_dir(spark, "fare_observations")
+    fare_table.upsert_fare_observations(spark, log_fares(spark, data_dir), target)
+    fare_table.upsert_fare_observations(spark, page_fares(spark, data_dir), target)
+    return fare_table.read_observations(spark, target)

@@ -103,7 +103,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     ship_package(spark)
     pages = pages.where(F.col("html").isNotNull()).select("snapshot_id", "search_id", "html")
     cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
+    if not pages.isStreaming and pages.rdd.getNumPartitions() < cores:
         pages = pages.repartition(cores)
     return pages.mapInArrow(_parse_batches, PARSED_SCHEMA)
 

@@ -73,28 +73,15 @@ def upsert_fare_observations(spark: SparkSession, incoming: DataFrame, root: str
     """Merge ``incoming`` fares into the observation table at ``root``.
 
     The table is partitioned by a hash bucket of the observation key. A merge reads
-    only the buckets the incoming rows touch, merges them with the incoming rows
-    (lowest price wins), stages the result in the shared folder, and overwrites
-    exactly those bucket partitions; untouched buckets are never rewritten. Merging
-    the same rows again leaves the table unchanged."""
-    staged = f"{root}/_staging"
+    only the buckets the incoming rows touch, keeps the lowest-priced row per key,
+    stages the result and overwrites exactly those buckets; untouched buckets are
+    never rewritten. Merging the same rows again leaves the table unchanged."""
     new = lowest_per_observation(incoming).withColumn("obs_bucket", _observation_bucket(buckets))
-    exists = fare_store.path_exists(spark, root + "/_SUCCESS")
-    if exists:
-        touched = new.select("obs_bucket").distinct()
-        current = (spark.read.parquet(root).join(touched, "obs_bucket", "left_semi")
-                   .select(*FARE_COLUMNS, "obs_bucket"))
-        merged = lowest_per_observation(current.unionByName(new.select(*FARE_COLUMNS, "obs_bucket"))
-                                        .drop("obs_bucket"))
-        merged = merged.withColumn("obs_bucket", _observation_bucket(buckets))
-        run = f"{staged}/{fare_store.new_run_id()}"
-        merged.write.mode("errorifexists").parquet(run)
-        (spark.read.parquet(run).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("obs_bucket").parquet(root))
-        fare_store.remove_path(spark, run)
-    else:
-        new.write.mode("overwrite").partitionBy("obs_bucket").parquet(root)
+
+    def reduce(df: DataFrame) -> DataFrame:
+        return (lowest_per_observation(df.drop("obs_bucket"))
+                .withColumn("obs_bucket", _observation_bucket(buckets)))
+    fare_store.merge_into_partitions(spark, root, new, "obs_bucket", reduce)
 
 
 def read_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -103,3 +103,51 @@ def remove_path(spark: SparkSession, path: str) -> None:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
+
+
+def list_batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Batch numbers of the ``batch_id=N`` folders under ``root`` (metadata only)."""
+    fs, p, _ = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch_id``, replacing any earlier
+    attempt of the same batch, so a replayed batch leaves one copy."""
+    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
+    """Rows of all (or all earlier) batches written by ``write_batch``."""
+    ids = [b for b in list_batch_ids(spark, root) if before is None or b < before]
+    if not ids:
+        return spark.createDataFrame([], schema)
+    paths = [f"{root}/batch_id={b}" for b in ids]
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def merge_into_partitions(spark: SparkSession, root: str, incoming: DataFrame, part_col: str,
+                          reduce_fn) -> None:
+    """Merge ``incoming`` rows into a table partitioned by ``part_col``.
+
+    Only partitions that the incoming rows touch are read; ``reduce_fn`` merges them
+    with the incoming rows; the result is staged under ``root`` and then overwrites
+    exactly those partitions. Untouched partitions are not rewritten."""
+    if path_exists(spark, f"{root}/_SUCCESS"):
+        touched = incoming.select(part_col).distinct()
+        current = spark.read.parquet(root).join(touched, part_col, "left_semi")
+        merged = reduce_fn(current.unionByName(incoming, allowMissingColumns=True))
+    else:
+        merged = reduce_fn(incoming)
+    stage = f"{root}_staging/{new_run_id()}"
+    merged.write.mode("errorifexists").parquet(stage)
+    (spark.read.parquet(stage).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(root))
+    remove_path(spark, stage)
