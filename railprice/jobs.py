@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railprice.operators import pages, rendered
-from railprice.plans import (channels, comparisons, fare_table, lead_time, rollups, searches,
+from railprice.plans import (channels, comparisons, fare_table, lead_time, models, rollups, searches,
                              timetable, trajectory)
 from railprice.session import fresh_dir
 from railprice.schema import FARE_COLUMNS
@@ -414,3 +414,22 @@ def upsert_fare_observations(spark: SparkSession, data_dir: str, root: str | Non
     fare_table.upsert_fare_observations(spark, log_fares(spark, data_dir), target)
     fare_table.upsert_fare_observations(spark, page_fares(spark, data_dir), target)
     return fare_table.read_observations(spark, target)
+
+
+# ------------------------------------------------------------------------- models
+
+def fare_price_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Price model trained on earlier log fares, scoring later ones."""
+    return models.fare_price_model(spark, log_fares(spark, data_dir),
+                                   model_dir or fresh_dir(spark, "fare_price_model"))
+
+
+def sold_out_risk_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Probability that a listed journey is sold out, from captured pages."""
+    return models.sold_out_risk_model(spark, pages.listed_page_journeys(page_manifest(spark, data_dir)),
+                                      model_dir or fresh_dir(spark, "sold_out_model"))
+
+
+def route_price_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes grouped by the shape of their price-versus-lead curve."""
+    return models.route_price_clusters(log_fares(spark, data_dir))

@@ -221,7 +221,8 @@ def trainline_first_cards(manifest: DataFrame) -> DataFrame:
                     F.col("_p.card").alias("card")).drop("_p"))
 
 
-def trainline_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
+def trainline_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS,
+                         keep_unpriced: bool = False) -> DataFrame:
     """Reseller fares: first copy of each repeated card, carriers recoded, unpriced
     cards dropped (after the first-copy rule)."""
     cards = trainline_first_cards(manifest)
@@ -242,7 +243,8 @@ def trainline_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFr
         "price": T.parse_price(card["price_text"]),
         "train_company": T.recode_reseller_carrier(carrier),
     }
-    return _fares(cards, cols, list(keys)).where(F.col("price").isNotNull())
+    fares = _fares(cards, cols, list(keys))
+    return fares if keep_unpriced else fares.where(F.col("price").isNotNull())
 
 
 def load_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
@@ -253,6 +255,13 @@ def load_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
             .unionByName(trainline_page_fares(manifest, keys)))
 
 
+def listed_page_journeys(manifest: DataFrame) -> DataFrame:
+    """Every journey listed on a captured page, sold-out ones included: the fare rows
+    of the three sites before the reseller's unpriced cards are dropped."""
+    return (ouigo_page_fares(manifest).unionByName(renfe_page_fares(manifest))
+            .unionByName(trainline_page_fares(manifest, keep_unpriced=True)))
+
+
 def explode_journey_cards(manifest: DataFrame) -> DataFrame:
     """Every card element of the page's site in document order, repeats included."""
     return page_cards(manifest).select(
