@@ -40,9 +40,16 @@ def lit_str(s: str) -> Column:
     return F.lit(s)
 
 
+# Unicode white space (the White_Space property): ASCII blanks, next line, no-break
+# space, ogham space mark, the general-punctuation spaces, separators and ideographic
+# space.
+UNICODE_SPACES = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                  + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def utrim(c: Column) -> Column:
     """Trim Unicode white space (including no-break spaces) from both ends."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.btrim(c, F.lit(UNICODE_SPACES))
 
 
 def null_if_missing(c: Column) -> Column:

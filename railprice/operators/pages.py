@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from railprice.functions import text as T
 from railprice.operators.fares import conform
 from railprice.schema import PRICE_TYPE
+from railprice.session import spread
 
 CARD_STRUCT = pa.struct([
     ("site", pa.string()), ("card_id", pa.string()), ("card_text", pa.string()),
@@ -102,10 +103,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     ship_package(spark)
     pages = pages.where(F.col("html").isNotNull()).select("snapshot_id", "search_id", "html")
-    cores = spark.sparkContext.defaultParallelism
-    if not pages.isStreaming and pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores)
-    return pages.mapInArrow(_parse_batches, PARSED_SCHEMA)
+    return spread(pages).mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def ok_searches(search_log: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Reseller versus operator sites.
 
 The reseller (Trainline) sells the operators' trains; its price for a journey is
-compared with the operator sites' (Ouigo, Renfe) on the same capture day. Each side
-is first reduced to its lowest price per journey key, capture day and site, so logs
-appended twice never multiply pairs; the pairing is then an equi-join of two
-aggregated tables on the journey key, which has no hot values.
+compared with the operator sites' (Ouigo, Renfe) on the same capture day. Each site
+is reduced to its lowest price per journey key and capture day, so logs appended
+twice never multiply pairs; the journey key has no hot values.
 """
 
 from __future__ import annotations
@@ -23,17 +22,25 @@ PAIR_KEY = JOURNEY_KEY + ["scrapping_date"]
 
 def match_channel_offers(fares: DataFrame) -> DataFrame:
     """Pairs of the reseller's and an operator site's lowest price for one journey on
-    one capture day, with the gap and the gap in percent of the operator's price."""
+    one capture day, with the gap and the gap in percent of the operator's price.
+
+    One aggregation per journey and capture day computes the lowest price of each
+    site side by side; the operator sites are then unpivoted into rows. Pairing thus
+    needs one shuffle and no join."""
+    web = F.col("scrapping_web")
     lows = (keyed_journeys(priced(fares))
-            .where(F.col("scrapping_web").isin(RESELLER, *OPERATOR_SITES))
-            .groupBy(*PAIR_KEY, "scrapping_web").agg(F.min("price").alias("low")))
-    reseller = (lows.where(F.col("scrapping_web") == RESELLER)
-                .select(*PAIR_KEY, F.col("low").alias("reseller_price")))
-    official = (lows.where(F.col("scrapping_web").isin(*OPERATOR_SITES))
-                .select(*PAIR_KEY, F.col("scrapping_web").alias("official_site"),
-                        F.col("low").alias("official_price")))
+            .where(web.isin(RESELLER, *OPERATOR_SITES))
+            .groupBy(*PAIR_KEY)
+            .agg(F.min(F.when(web == RESELLER, F.col("price"))).alias("reseller_price"),
+                 *[F.min(F.when(web == s, F.col("price"))).alias(f"_{s}") for s in OPERATOR_SITES]))
+    offers = F.array(*[F.struct(F.lit(s).alias("official_site"), F.col(f"_{s}").alias("official_price"))
+                       for s in OPERATOR_SITES])
+    pairs = (lows.where(F.col("reseller_price").isNotNull())
+             .select(*PAIR_KEY, "reseller_price", F.explode(offers).alias("_o"))
+             .select(*PAIR_KEY, "reseller_price", "_o.official_site", "_o.official_price")
+             .where(F.col("official_price").isNotNull()))
     gap = (F.col("reseller_price") - F.col("official_price")).cast("decimal(11,2)")
-    return reseller.join(official, PAIR_KEY).select(
+    return pairs.select(
         *PAIR_KEY, "official_site",
         F.col("reseller_price").cast(PRICE_TYPE).alias("reseller_price"),
         F.col("official_price").cast(PRICE_TYPE).alias("official_price"),

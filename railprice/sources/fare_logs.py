@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from railprice.functions.text import null_if_missing, utrim
 from railprice.schema import FARE_COLUMNS, FARE_LOG_HEADER, PRICE_TYPE, SITES
-from railprice.session import broadcast_if_small
+from railprice.session import broadcast_if_small, spread
 
 STRICT_CLOCK = r"^([01]\d|2[0-3]):[0-5]\d$"
 SIGNED_INT = r"^[+-]?\d+$"
@@ -52,6 +52,7 @@ def classify_log_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     an incremental import passes the headers seen so far.
     """
     headers = broadcast_if_small(file_headers(lines) if headers is None else headers)
+    lines = spread(lines)
     body = _strip_cr(F.col("line"))
     fields = F.split(body, ",", -1)
     raw = {name: null_if_missing(utrim(F.get(fields, i))) for i, name in enumerate(FARE_COLUMNS)}
