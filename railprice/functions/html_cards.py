@@ -13,7 +13,9 @@ Card rules:
 - Renfe: ``div`` with the classes ``row`` and ``selectedTren``;
 - Trainline: ``div`` whose ``data-test`` contains ``eu-journey-row`` and ``wrapper``.
 
-A card still open when the page ends (a truncated capture) is dropped. The page's
+A card is kept only when its own end tag closes it: a card still open when the page
+ends (a truncated capture), or closed only by an enclosing element's end tag, is
+dropped. The page's
 logo labels (``alt`` of every ``img`` under an element of class ``trenes-enlaces``)
 are returned as well, absent ``alt`` attributes skipped.
 """
@@ -119,7 +121,8 @@ class CardParser(HTMLParser):
         frame.collectors.append(c)
         self.active.append(c)
 
-    def _pop(self) -> None:
+    def _pop(self, explicit: bool = False) -> None:
+        """Close the innermost element; ``explicit`` when its own end tag closed it."""
         frame = self.stack.pop()
         if frame.tag in SKIP_TAGS:
             self.skip -= 1
@@ -136,7 +139,8 @@ class CardParser(HTMLParser):
             frame.on_close()
         if frame.card is not None:
             self.open_cards.remove(frame.card)
-            self.cards.append(frame.card)
+            if explicit:
+                self.cards.append(frame.card)
 
     def _text(self, data: str) -> None:
         for c in self.active:
@@ -221,8 +225,9 @@ class CardParser(HTMLParser):
             return
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
-                while len(self.stack) > i:
+                while len(self.stack) > i + 1:
                     self._pop()
+                self._pop(explicit=True)
                 return
 
     def handle_data(self, data):
