@@ -104,13 +104,22 @@ def price_quantiles_approx(fares: DataFrame, accuracy: int = 10_000) -> DataFram
                     *[F.col("_q")[i].cast(PRICE_TYPE).alias(n) for i, n in enumerate(names)])
 
 
-def distinct_journeys_approx(fares: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct journeys per route and capture month (HyperLogLog++)."""
+def distinct_journeys_approx(fares: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct journeys per route and capture month.
+
+    Uses Spark's mergeable HyperLogLog sketch (``hll_sketch_agg``). Its sketch keeps
+    exact hash coupons while a group is small, so small groups are counted without
+    register collisions; large groups switch to 2**lg_config_k registers, a relative
+    standard error of about 0.8% at the default. The aggregation is partial, so each
+    task ships one small sketch per group however hot the route is."""
     df = (fares.where(F.col("departure_time").isNotNull())
           .withColumn("month", F.trunc("scrapping_date", "month")))
-    key = F.concat_ws("|", F.col("departure_date").cast("string"), F.col("departure_time"),
+    key = F.concat_ws("|", F.coalesce(F.col("departure_date").cast("string"), F.lit("")),
+                      F.col("departure_time"),
                       F.coalesce(F.upper("train_company"), F.lit("\u0000")))
-    return df.groupBy(*ROUTE, "month").agg(F.approx_count_distinct(key, rsd).alias("journeys"))
+    return (df.groupBy(*ROUTE, "month")
+            .agg(F.hll_sketch_agg(key, lg_config_k).alias("_sketch"))
+            .select(*ROUTE, "month", F.hll_sketch_estimate("_sketch").cast("bigint").alias("journeys")))
 
 
 DISTINCT_JOURNEYS_EXACT_SQL = LOG_FARES_CTE + """

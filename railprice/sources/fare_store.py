@@ -133,6 +133,18 @@ def read_batches(spark: SparkSession, root: str, schema, before: int | None = No
     return spark.read.schema(schema).parquet(*paths)
 
 
+def has_partitions(spark: SparkSession, root: str, part_col: str) -> bool:
+    """Whether ``root`` holds at least one ``part_col=value`` folder. A dynamic
+    partition overwrite commits through a staging folder and leaves no ``_SUCCESS``
+    marker at the root, so the partition folders are the only sign of a table."""
+    fs, p, _ = _fs(spark, root)
+    if not fs.exists(p):
+        return False
+    prefix = f"{part_col}="
+    return any(s.isDirectory() and s.getPath().getName().startswith(prefix)
+               for s in fs.listStatus(p))
+
+
 def merge_into_partitions(spark: SparkSession, root: str, incoming: DataFrame, part_col: str,
                           reduce_fn) -> None:
     """Merge ``incoming`` rows into a table partitioned by ``part_col``.
@@ -140,7 +152,7 @@ def merge_into_partitions(spark: SparkSession, root: str, incoming: DataFrame, p
     Only partitions that the incoming rows touch are read; ``reduce_fn`` merges them
     with the incoming rows; the result is staged under ``root`` and then overwrites
     exactly those partitions. Untouched partitions are not rewritten."""
-    if path_exists(spark, f"{root}/_SUCCESS"):
+    if has_partitions(spark, root, part_col):
         touched = incoming.select(part_col).distinct()
         current = spark.read.parquet(root).join(touched, part_col, "left_semi")
         merged = reduce_fn(current.unionByName(incoming, allowMissingColumns=True))

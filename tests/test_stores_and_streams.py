@@ -48,6 +48,16 @@ def test_upsert_keeps_lowest_and_is_idempotent(spark, scratch_dir):
     assert rows["09:00"]["price"] is None
 
 
+def test_upsert_keeps_rows_of_touched_buckets(spark, scratch_dir):
+    # One bucket: the second merge touches the bucket holding the first merge's rows,
+    # which must survive although the second batch does not repeat them.
+    root = os.path.join(scratch_dir, "obs_one_bucket")
+    fare_table.upsert_fare_observations(spark, fares(spark, [fare("08:00", "30.00")]), root, buckets=1)
+    fare_table.upsert_fare_observations(spark, fares(spark, [fare("09:00", "20.00")]), root, buckets=1)
+    rows = {r["departure_time"]: r["price"] for r in fare_table.read_observations(spark, root).collect()}
+    assert rows == {"08:00": Decimal("30.00"), "09:00": Decimal("20.00")}
+
+
 def test_versioned_table_switches_atomically(spark, scratch_dir):
     root = os.path.join(scratch_dir, "table")
     a = fares(spark, [fare("08:00", "1.00")]).withColumn("source", F.lit("log"))
