@@ -43,66 +43,74 @@ def file_headers(lines: DataFrame) -> DataFrame:
             .agg(F.max(_strip_cr(F.col("line")) == F.lit(FARE_LOG_HEADER)).alias("header_ok")))
 
 
-def classify_log_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Every input line with its outcome and, for data lines, its typed fields.
-
-    Output columns: ``log_file``, ``line_no``, the 11 fare columns, ``outcome``
-    (``accepted``, ``header`` or ``rejected``) and ``reason`` (NULL unless rejected).
-    ``headers`` (``log_file``, ``header_ok``) defaults to the headers among ``lines``;
-    an incremental import passes the headers seen so far.
-    """
-    headers = broadcast_if_small(file_headers(lines) if headers is None else headers)
-    lines = spread(lines)
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Each line split once: its fields trimmed, with missing markers as NULL, its
+    field count and whether it is empty. This projection sits below the header join,
+    which the rule filters cannot cross, so the split is not inlined into every rule
+    that reads a field."""
     body = _strip_cr(F.col("line"))
     fields = F.split(body, ",", -1)
-    raw = {name: null_if_missing(utrim(F.get(fields, i))) for i, name in enumerate(FARE_COLUMNS)}
+    return lines.select(
+        "log_file", "line_no",
+        F.transform(fields, lambda v: null_if_missing(utrim(v))).alias("_fields"),
+        F.size(fields).alias("_n_fields"),
+        (body == "").alias("_empty"),
+        F.col("line").endswith("\r").alias("has_cr"),
+    )
+
+
+def _typed_lines(split: DataFrame) -> DataFrame:
+    """The 11 fare columns typed from the split fields, and whether all values pass
+    their rules."""
+    raw = {name: F.get(F.col("_fields"), i) for i, name in enumerate(FARE_COLUMNS)}
 
     def optional_ok(name, pattern, typed):
         v = raw[name]
         return v.isNull() | (F.regexp_like(v, F.lit(pattern)) & typed.isNotNull())
 
-    dep_date = F.when(F.regexp_like(raw["departure_date"], F.lit(ISO_DATE)),
-                      F.try_to_date(raw["departure_date"], "yyyy-MM-dd"))
-    cap_date = F.when(F.regexp_like(raw["scrapping_date"], F.lit(ISO_DATE)),
-                      F.try_to_date(raw["scrapping_date"], "yyyy-MM-dd"))
+    def iso_date(name):
+        return F.when(F.regexp_like(raw[name], F.lit(ISO_DATE)), F.try_to_date(raw[name], "yyyy-MM-dd"))
+
     minutes = raw["duration_min_clean"].try_cast("int")
     price = raw["price"].try_cast(PRICE_TYPE)
-
     values_ok = (
         optional_ok("departure_time", STRICT_CLOCK, raw["departure_time"])
         & optional_ok("arrival_time", STRICT_CLOCK, raw["arrival_time"])
         & optional_ok("duration_min_clean", SIGNED_INT, minutes)
         & optional_ok("price", MONEY, price)
-        & dep_date.isNotNull() & cap_date.isNotNull()
+        & iso_date("departure_date").isNotNull() & iso_date("scrapping_date").isNotNull()
         & F.coalesce(raw["scrapping_web"].isin(*SITES), F.lit(False))
     )
+    typed = {**raw, "duration_min_clean": minutes, "price": price,
+             "departure_date": iso_date("departure_date"), "scrapping_date": iso_date("scrapping_date")}
+    return split.select(
+        "log_file", "line_no", *[typed[c].alias(c) for c in FARE_COLUMNS],
+        "has_cr", "_n_fields", "_empty", values_ok.alias("_values_ok"),
+    )
+
+
+def classify_log_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Every input line with its outcome and, for data lines, its typed fields.
+
+    Output columns: ``log_file``, ``line_no``, the 11 fare columns, ``header_ok``,
+    ``has_cr``, ``outcome`` (``accepted``, ``header`` or ``rejected``) and ``reason``
+    (NULL unless rejected). ``headers`` (``log_file``, ``header_ok``) defaults to the
+    headers among ``lines``; an incremental import passes the headers seen so far.
+    """
+    headers = broadcast_if_small(file_headers(lines) if headers is None else headers)
+    typed = _typed_lines(_split_lines(spread(lines)))
     header_ok = F.coalesce(F.col("header_ok"), F.lit(False))
     reason = (
         F.when(~header_ok, F.lit("bad_header"))
         .when(F.col("line_no") == 1, F.lit(None))
-        .when(body == "", F.lit("empty"))
-        .when(F.size(fields) != len(FARE_COLUMNS), F.lit("field_count"))
-        .when(~values_ok, F.lit("bad_value"))
+        .when(F.col("_empty"), F.lit("empty"))
+        .when(F.col("_n_fields") != len(FARE_COLUMNS), F.lit("field_count"))
+        .when(~F.col("_values_ok"), F.lit("bad_value"))
     )
     return (
-        lines.join(headers, "log_file", "left")
-        .select(
-            "log_file", "line_no",
-            raw["departure_time"].alias("departure_time"),
-            raw["departure_station"].alias("departure_station"),
-            raw["arrival_time"].alias("arrival_time"),
-            raw["arrival_station"].alias("arrival_station"),
-            raw["duration_raw"].alias("duration_raw"),
-            minutes.alias("duration_min_clean"),
-            price.alias("price"),
-            raw["train_company"].alias("train_company"),
-            dep_date.alias("departure_date"),
-            cap_date.alias("scrapping_date"),
-            raw["scrapping_web"].alias("scrapping_web"),
-            header_ok.alias("header_ok"),
-            F.col("line").endswith("\r").alias("has_cr"),
-            reason.alias("reason"),
-        )
+        typed.join(headers, "log_file", "left")
+        .select("log_file", "line_no", *FARE_COLUMNS, header_ok.alias("header_ok"), "has_cr",
+                reason.alias("reason"))
         .withColumn("outcome",
                     F.when(F.col("reason").isNotNull(), F.lit("rejected"))
                     .when(F.col("line_no") == 1, F.lit("header"))
