@@ -223,6 +223,12 @@ def page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.load_page_fares(page_manifest(spark, data_dir))
 
 
+def price_by_capture_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices by the hour of day at which the result page was captured."""
+    snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "captured_at"])
+    return comparisons.price_by_capture_hour(page_fares(spark, data_dir), snapshots)
+
+
 def load_page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares of all captured pages of the three sites."""
     return page_fares(spark, data_dir)

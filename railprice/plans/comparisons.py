@@ -299,3 +299,31 @@ FROM d JOIN a ON d.departure_station IS NOT DISTINCT FROM a.departure_station
     AND d.scrapping_web = a.scrapping_web AND d.lead_days = a.lead_days
 WHERE a.mad > 0 AND d.dev > 5 * a.mad
 """
+
+
+def price_by_capture_hour(page_fares: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per route, site and hour of day at which the result page was captured: pages,
+    fares, and the minimum, mean and maximum price.
+
+    This is the purchase-time view: a page's capture time is when a buyer would have
+    seen those prices. ``page_fares`` are fare rows keyed by ``snapshot_id``;
+    ``snapshots`` give each page's ``captured_at`` (copies of a page share it).
+    Priced fares are first reduced to one row per page and route with decomposable
+    sums, so the join to capture times moves one small row per page instead of one
+    per fare, and both join sides are partitioned by ``snapshot_id``.
+    """
+    per_page = priced(page_fares).groupBy("snapshot_id", *ROUTE, "scrapping_web").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("price").alias("_sum"),
+        F.min("price").alias("_min"),
+        F.max("price").alias("_max"),
+    )
+    captured = (snapshots.select("snapshot_id", "captured_at")
+                .groupBy("snapshot_id").agg(F.min("captured_at").alias("captured_at")))
+    return (per_page.join(captured, "snapshot_id")
+            .groupBy(*ROUTE, "scrapping_web", F.hour("captured_at").alias("capture_hour"))
+            .agg(F.count(F.lit(1)).alias("pages"),
+                 F.sum("_n").alias("fares"),
+                 F.min("_min").cast(PRICE_TYPE).alias("min_price"),
+                 F.try_divide(F.sum("_sum").cast("double"), F.sum("_n")).alias("mean_price"),
+                 F.max("_max").cast(PRICE_TYPE).alias("max_price")))
