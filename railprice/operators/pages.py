@@ -185,53 +185,37 @@ def renfe_fare_columns(card_text: Column, fare_text: Column, carrier: Column) ->
     }
 
 
-def _fares(df: DataFrame, cols: dict, keys: list[str]) -> DataFrame:
-    return conform(df.withColumns(cols), keys)
+def _fare_cards(manifest: DataFrame) -> DataFrame:
+    """One row per card that gives a fare row, with its 0-based ``card_pos`` on the
+    page and the page's carriers, chosen per page by array expressions:
 
-
-def ouigo_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
-    """Fares of Ouigo pages: one row per card, unpriced cards kept."""
-    cards = page_cards(manifest.where(F.col("scrapping_web") == "Ouigo"))
-    card = F.col("card")
-    cols = ouigo_fare_columns(card["card_text"], lambda i: _lines(card, i))
-    return _fares(cards, cols, list(keys))
-
-
-def renfe_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
-    """Fares of Renfe pages; card n takes logo label n, and a page whose label count
-    differs from its card count gives no rows."""
-    pages = (manifest.where(F.col("scrapping_web") == "Renfe")
-             .withColumn("carriers", _logo_labels(F.col("labels")))
-             .where((F.size("site_cards") > 0) & (F.size("site_cards") == F.size("carriers"))))
-    cards = page_cards(pages)
-    card = F.col("card")
-    carrier = F.element_at(F.col("carriers"), F.col("card_pos") + 1)
-    cols = renfe_fare_columns(card["card_text"], card["fare_text"], carrier)
-    return _fares(cards, cols, list(keys))
-
-
-def trainline_first_cards(manifest: DataFrame) -> DataFrame:
-    """Reseller cards, first copy per card identity on each page, with ``card_pos``."""
-    pages = manifest.where(F.col("scrapping_web") == "Trainline")
-    firsts = _first_copies(_with_positions(F.col("site_cards")))
-    return (pages.select("*", F.explode(firsts).alias("_p"))
+    - Ouigo: every card;
+    - Renfe: every card when the page has as many logo labels as cards, else none;
+    - Trainline: the first copy of each card identity.
+    """
+    site = F.col("scrapping_web")
+    positioned = _with_positions(F.col("site_cards"))
+    carriers = _logo_labels(F.col("labels"))
+    labels_fit = (F.size("site_cards") > 0) & (F.size("site_cards") == F.size(carriers))
+    chosen = (F.when(site == "Ouigo", positioned)
+              .when(site == "Renfe", F.when(labels_fit, positioned))
+              .when(site == "Trainline", _first_copies(positioned)))
+    return (manifest.withColumn("carriers", carriers)
+            .select("*", F.explode(chosen).alias("_p"))
             .select("*", F.col("_p.card_pos").cast("int").alias("card_pos"),
-                    F.col("_p.card").alias("card")).drop("_p"))
+                    F.col("_p.card").alias("card"))
+            .drop("_p"))
 
 
-def trainline_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS,
-                         keep_unpriced: bool = False) -> DataFrame:
-    """Reseller fares: first copy of each repeated card, carriers recoded, unpriced
-    cards dropped (after the first-copy rule)."""
-    cards = trainline_first_cards(manifest)
-    card = F.col("card")
+def trainline_fare_columns(card: Column) -> dict:
+    """Fare columns of one reseller card."""
     dep = T.utrim(F.try_element_at(card["times"], F.lit(1)))
     arr = T.utrim(F.try_element_at(card["times"], F.lit(2)))
     dep = F.when(T.is_clock(dep), dep)
     arr = F.when(T.is_clock(arr), arr)
     minutes = F.pmod(T.clock_minutes(arr) - T.clock_minutes(dep), F.lit(1440))
     carrier = _nonempty(T.utrim(card["carrier_text"]))
-    cols = {
+    return {
         "departure_time": dep,
         "departure_station": T.strip_all_stations_suffix(F.col("origin")),
         "arrival_time": arr,
@@ -241,23 +225,72 @@ def trainline_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS,
         "price": T.parse_price(card["price_text"]),
         "train_company": T.recode_reseller_carrier(carrier),
     }
-    fares = _fares(cards, cols, list(keys))
-    return fares if keep_unpriced else fares.where(F.col("price").isNotNull())
+
+
+def page_fare_rows(manifest: DataFrame, keys: tuple = PAGE_KEYS,
+                   keep_unpriced: bool = False) -> DataFrame:
+    """Fare rows of the captured pages of all three sites in one pass.
+
+    Each page row is exploded once into its fare-giving cards, and every fare column
+    takes the rule of the row's site (``CASE WHEN`` on the site, so only that site's
+    expression is evaluated). One plan reads and parses each page once, where a union
+    of three site plans would parse every page three times. The reseller's unpriced
+    cards are dropped unless ``keep_unpriced``; operator sites keep theirs.
+    """
+    cards = _fare_cards(manifest)
+    card = F.col("card")
+    carrier = F.element_at(F.col("carriers"), F.col("card_pos") + 1)
+    by_site = {
+        "Ouigo": ouigo_fare_columns(card["card_text"], lambda i: _lines(card, i)),
+        "Renfe": renfe_fare_columns(card["card_text"], card["fare_text"], carrier),
+        "Trainline": trainline_fare_columns(card),
+    }
+    site = F.col("scrapping_web")
+    cols = {}
+    for name in by_site["Ouigo"]:
+        expr = None
+        for s, rules in by_site.items():
+            expr = F.when(site == s, rules[name]) if expr is None else expr.when(site == s, rules[name])
+        cols[name] = expr
+    fares = conform(cards.withColumns(cols), list(keys))
+    if keep_unpriced:
+        return fares
+    return fares.where((F.col("scrapping_web") != "Trainline") | F.col("price").isNotNull())
+
+
+def ouigo_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
+    """Fares of Ouigo pages: one row per card, unpriced cards kept."""
+    return page_fare_rows(manifest.where(F.col("scrapping_web") == "Ouigo"), keys)
+
+
+def renfe_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
+    """Fares of Renfe pages; card n takes logo label n, and a page whose label count
+    differs from its card count gives no rows."""
+    return page_fare_rows(manifest.where(F.col("scrapping_web") == "Renfe"), keys)
+
+
+def trainline_first_cards(manifest: DataFrame) -> DataFrame:
+    """Reseller cards, first copy per card identity on each page, with ``card_pos``."""
+    return _fare_cards(manifest.where(F.col("scrapping_web") == "Trainline"))
+
+
+def trainline_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS,
+                         keep_unpriced: bool = False) -> DataFrame:
+    """Reseller fares: first copy of each repeated card, carriers recoded, unpriced
+    cards dropped (after the first-copy rule)."""
+    return page_fare_rows(manifest.where(F.col("scrapping_web") == "Trainline"), keys, keep_unpriced)
 
 
 def load_page_fares(manifest: DataFrame, keys: tuple = PAGE_KEYS) -> DataFrame:
     """Fares of all captured pages of the three sites, keyed by snapshot and card
     (``keys`` may add manifest columns such as ``search_id``)."""
-    return (ouigo_page_fares(manifest, keys)
-            .unionByName(renfe_page_fares(manifest, keys))
-            .unionByName(trainline_page_fares(manifest, keys)))
+    return page_fare_rows(manifest, keys)
 
 
 def listed_page_journeys(manifest: DataFrame) -> DataFrame:
     """Every journey listed on a captured page, sold-out ones included: the fare rows
     of the three sites before the reseller's unpriced cards are dropped."""
-    return (ouigo_page_fares(manifest).unionByName(renfe_page_fares(manifest))
-            .unionByName(trainline_page_fares(manifest, keep_unpriced=True)))
+    return page_fare_rows(manifest, keep_unpriced=True)
 
 
 def explode_journey_cards(manifest: DataFrame) -> DataFrame:
