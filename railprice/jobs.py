@@ -271,10 +271,8 @@ def audit_carrier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each captured page did or did not yield fares."""
-    manifest = page_manifest(spark, data_dir)
     snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "html"])
-    return pages.page_parse_audit(snapshots, read_table(spark, data_dir, "search_log"),
-                                  manifest, pages.load_page_fares(manifest))
+    return pages.page_parse_audit(snapshots, read_table(spark, data_dir, "search_log"))
 
 
 # ------------------------------------------------------------------ rendered cards
@@ -358,10 +356,9 @@ def route_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_yield_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards and fares per parsed page, per site and route."""
-    manifest = page_manifest(spark, data_dir)
     snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "html"])
     log = read_table(spark, data_dir, "search_log")
-    audit = pages.page_parse_audit(snapshots, log, manifest, pages.load_page_fares(manifest))
+    audit = pages.page_parse_audit(snapshots, log)
     return searches.search_yield_by_site(audit, log)
 
 

@@ -37,11 +37,12 @@ CARD_STRUCT = pa.struct([
     ("price_text", pa.string()), ("carrier_text", pa.string()), ("fare_text", pa.string()),
 ])
 PARSED_ARROW = pa.schema([
-    ("snapshot_id", pa.int64()), ("search_id", pa.int64()), ("parsed", pa.bool_()),
+    ("snapshot_id", pa.int64()), ("search_id", pa.int64()), ("has_html", pa.bool_()),
+    ("parsed", pa.bool_()),
     ("cards", pa.list_(CARD_STRUCT)), ("labels", pa.list_(pa.string())),
 ])
 PARSED_SCHEMA = (
-    "snapshot_id BIGINT, search_id BIGINT, parsed BOOLEAN, "
+    "snapshot_id BIGINT, search_id BIGINT, has_html BOOLEAN, parsed BOOLEAN, "
     "cards ARRAY<STRUCT<site: STRING, card_id: STRING, card_text: STRING, lines: ARRAY<STRING>, "
     "times: ARRAY<STRING>, price_text: STRING, carrier_text: STRING, fare_text: STRING>>, "
     "labels ARRAY<STRING>"
@@ -57,6 +58,7 @@ def _parse_batches(batches):
     for batch in batches:
         cols = batch.to_pydict()
         out = {"snapshot_id": cols["snapshot_id"], "search_id": cols["search_id"],
+               "has_html": [h is not None for h in cols["html"]],
                "parsed": [], "cards": [], "labels": []}
         for html in cols["html"]:
             if html is None:
@@ -93,8 +95,10 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """One parsed row per page row that has HTML (see module notes).
+def parse_pages(pages: DataFrame, keep_missing: bool = False) -> DataFrame:
+    """One parsed row per page row that has HTML (see module notes); with
+    ``keep_missing``, pages without HTML are kept too, with no cards and
+    ``has_html`` false.
 
     Input columns: ``snapshot_id``, ``search_id``, ``html``. A scan with fewer splits
     than the cluster has cores is spread round-robin first, so the parse runs in
@@ -102,7 +106,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     ship_package(spark)
-    pages = pages.where(F.col("html").isNotNull()).select("snapshot_id", "search_id", "html")
+    if not keep_missing:
+        pages = pages.where(F.col("html").isNotNull())
+    pages = pages.select("snapshot_id", "search_id", "html")
     return spread(pages).mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
@@ -185,13 +191,15 @@ def renfe_fare_columns(card_text: Column, fare_text: Column, carrier: Column) ->
     }
 
 
-def _fare_cards(manifest: DataFrame) -> DataFrame:
+def _fare_cards(manifest: DataFrame, outer: bool = False) -> DataFrame:
     """One row per card that gives a fare row, with its 0-based ``card_pos`` on the
     page and the page's carriers, chosen per page by array expressions:
 
     - Ouigo: every card;
     - Renfe: every card when the page has as many logo labels as cards, else none;
     - Trainline: the first copy of each card identity.
+
+    With ``outer``, a page without such cards keeps one row with NULL ``card``.
     """
     site = F.col("scrapping_web")
     positioned = _with_positions(F.col("site_cards"))
@@ -201,7 +209,7 @@ def _fare_cards(manifest: DataFrame) -> DataFrame:
               .when(site == "Renfe", F.when(labels_fit, positioned))
               .when(site == "Trainline", _first_copies(positioned)))
     return (manifest.withColumn("carriers", carriers)
-            .select("*", F.explode(chosen).alias("_p"))
+            .select("*", (F.explode_outer if outer else F.explode)(chosen).alias("_p"))
             .select("*", F.col("_p.card_pos").cast("int").alias("card_pos"),
                     F.col("_p.card").alias("card"))
             .drop("_p"))
@@ -228,7 +236,7 @@ def trainline_fare_columns(card: Column) -> dict:
 
 
 def page_fare_rows(manifest: DataFrame, keys: tuple = PAGE_KEYS,
-                   keep_unpriced: bool = False) -> DataFrame:
+                   keep_unpriced: bool = False, outer: bool = False) -> DataFrame:
     """Fare rows of the captured pages of all three sites in one pass.
 
     Each page row is exploded once into its fare-giving cards, and every fare column
@@ -237,7 +245,7 @@ def page_fare_rows(manifest: DataFrame, keys: tuple = PAGE_KEYS,
     of three site plans would parse every page three times. The reseller's unpriced
     cards are dropped unless ``keep_unpriced``; operator sites keep theirs.
     """
-    cards = _fare_cards(manifest)
+    cards = _fare_cards(manifest, outer)
     card = F.col("card")
     carrier = F.element_at(F.col("carriers"), F.col("card_pos") + 1)
     by_site = {
@@ -326,26 +334,41 @@ def audit_carrier_counts(manifest: DataFrame) -> DataFrame:
                     status.alias("status")))
 
 
-def page_parse_audit(snapshots: DataFrame, search_log: DataFrame, manifest: DataFrame,
-                     fares: DataFrame) -> DataFrame:
+def page_parse_audit(snapshots: DataFrame, search_log: DataFrame) -> DataFrame:
     """Per distinct page: why it did or did not yield fares, with card and fare counts
-    (and the page's ``search_id``)."""
-    pages = snapshots.select("snapshot_id", "search_id", F.col("html").isNull().alias("_no_html")) \
-        .dropDuplicates(["snapshot_id"])
-    searches = search_log.select("search_id", "scrapping_web", (F.col("status") == "ok").alias("_ok"))
-    cards = manifest.select("snapshot_id", F.size("site_cards").cast("bigint").alias("_cards"))
-    n_fares = fares.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("_fares"))
-    joined = (pages.join(searches, "search_id", "left")
-              .join(cards, "snapshot_id", "left")
-              .join(n_fares, "snapshot_id", "left"))
-    status = (F.when(F.col("_no_html"), "no_html")
+    (and the page's ``search_id``).
+
+    One scan and one parse: pages without HTML go through the parse as empty rows,
+    the search is attached with a left join, and fare rows are counted from an outer
+    explode, so a page without fare cards keeps its row. Deduplication shuffles by
+    ``snapshot_id``; the per-page count reuses that partitioning.
+    """
+    parsed = parse_pages(snapshots, keep_missing=True).dropDuplicates(["snapshot_id"])
+    searches = search_log.select(
+        "search_id", "scrapping_web", (F.col("status") == "ok").alias("_ok"),
+        T.utrim(F.col("origin")).alias("origin"), T.utrim(F.col("destination")).alias("destination"),
+        "scrapping_date", "lead_days", "departure_date")
+    site_cards = F.filter("cards", lambda c: c["site"] == F.col("scrapping_web"))
+    joined = (parsed.join(searches, "search_id", "left")
+              .withColumn("site_cards", site_cards)
+              .withColumn("_cards", F.size("site_cards").cast("bigint")))
+    rows = page_fare_rows(joined, ("snapshot_id", "card_pos", "search_id", "has_html", "_ok", "_cards"),
+                          keep_unpriced=True, outer=True)
+    is_fare = (F.col("card_pos").isNotNull()
+               & ((F.col("scrapping_web") != "Trainline") | F.col("price").isNotNull()))
+    per_page = rows.groupBy("snapshot_id").agg(
+        F.first("search_id").alias("search_id"), F.first("scrapping_web").alias("scrapping_web"),
+        F.first("has_html").alias("_has_html"), F.first("_ok").alias("_ok"),
+        F.max("_cards").alias("_cards"), F.count_if(is_fare).alias("_fares"))
+    status = (F.when(~F.col("_has_html"), "no_html")
               .when(~F.coalesce(F.col("_ok"), F.lit(False)), "orphan")
               .when(F.coalesce(F.col("_cards"), F.lit(0)) == 0, "no_cards")
               .otherwise("ok"))
-    n_cards = F.when(status.isin("no_html", "orphan"), F.lit(0)).otherwise(F.coalesce("_cards", F.lit(0)))
-    return joined.select("snapshot_id", "search_id", "scrapping_web", status.alias("status"),
-                         n_cards.cast("bigint").alias("n_cards"),
-                         F.coalesce("_fares", F.lit(0)).cast("bigint").alias("n_fares"))
+    counted = ~status.isin("no_html", "orphan")
+    return per_page.select(
+        "snapshot_id", "search_id", "scrapping_web", status.alias("status"),
+        F.when(counted, F.coalesce("_cards", F.lit(0))).otherwise(0).cast("bigint").alias("n_cards"),
+        F.when(counted, F.col("_fares")).otherwise(0).cast("bigint").alias("n_fares"))
 
 
 __all__ = ["parse_pages", "page_manifest", "ok_searches", "load_page_fares", "PRICE_TYPE"]

@@ -120,6 +120,16 @@ def test_page_audit(spark, manifest):
     searches = spark.createDataFrame([(1, "Ouigo", "Madrid", "Barcelona", DAY, 1, DAY, "ok"),
                                       (5, "Renfe", "Madrid", "Barcelona", DAY, 1, DAY, "failed"),
                                       (2, "Renfe", "Madrid", "Barcelona", DAY, 1, DAY, "ok")], SEARCH_SCHEMA)
-    audit = pages.page_parse_audit(snapshots, searches, manifest, pages.load_page_fares(manifest))
+    audit = pages.page_parse_audit(snapshots, searches)
     status = {r["snapshot_id"]: (r["status"], r["n_fares"]) for r in audit.collect()}
     assert status == {10: ("ok", 2), 50: ("orphan", 0), 60: ("orphan", 0), 70: ("no_html", 0)}
+
+
+def test_audit_fare_counts_match_page_fares(spark, sf01):
+    from pyspark.sql import functions as F
+    from railprice import jobs
+    audit = jobs.page_parse_audit(spark, sf01)
+    assert audit.count() == audit.select("snapshot_id").distinct().count()
+    per_page = {r[0]: r[1] for r in jobs.load_page_fares(spark, sf01).groupBy("snapshot_id").count().collect()}
+    counted = {r["snapshot_id"]: r["n_fares"] for r in audit.where(F.col("n_fares") > 0).collect()}
+    assert counted == per_page
