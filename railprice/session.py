@@ -94,3 +94,13 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder under the shared folder and
+    read it back, cutting its lineage: later uses (size checks, several joins) read
+    the written table instead of recomputing its plan. Meant for small derived tables
+    that several steps of one job read."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
