@@ -8,7 +8,7 @@ twice never multiply pairs; the journey key has no hot values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railprice.functions.text import official_site
@@ -116,26 +116,34 @@ FROM pairs GROUP BY ALL
 
 def channel_only_journeys(fares: DataFrame) -> DataFrame:
     """Journeys listed on only one channel on a capture day, where both the reseller
-    and the journey's operator site were captured for that route and day."""
-    journeys = (keyed_journeys(fares)
+    and the journey's operator site were captured for that route and day.
+
+    One pass: the fares are reduced to distinct (route, capture day, site, journey)
+    rows; a window per route and capture day collects the sites captured that day
+    (at most three values); the journey aggregation then reuses that window's
+    partitioning, so no second scan or join of capture days is needed."""
+    distinct = (fares.where(F.col("departure_station").isNotNull() & F.col("arrival_station").isNotNull())
+                .select(*ROUTE, "scrapping_date", "scrapping_web", "departure_date", "departure_time",
+                        F.upper("train_company").alias("train_company"))
+                .distinct())
+    day = Window.partitionBy(*ROUTE, "scrapping_date")
+    with_sites = distinct.withColumn("_sites", F.collect_set("scrapping_web").over(day))
+    journeys = (with_sites
+                .where(F.col("departure_date").isNotNull() & F.col("departure_time").isNotNull()
+                       & F.col("train_company").isNotNull())
                 .withColumn("official_site", official_site(F.col("train_company")))
                 .where(F.col("official_site").isNotNull()
                        & ((F.col("scrapping_web") == RESELLER)
                           | (F.col("scrapping_web") == F.col("official_site"))))
                 .groupBy(*PAIR_KEY, "official_site")
                 .agg(F.max(F.col("scrapping_web") == RESELLER).alias("on_reseller"),
-                     F.max(F.col("scrapping_web") == F.col("official_site")).alias("on_official")))
-    captured = (fares.where(F.col("departure_station").isNotNull() & F.col("arrival_station").isNotNull())
-                .select(*ROUTE, "scrapping_date", "scrapping_web").distinct())
-    reseller_days = (captured.where(F.col("scrapping_web") == RESELLER)
-                     .select(*ROUTE, "scrapping_date"))
-    official_days = (captured.where(F.col("scrapping_web") != RESELLER)
-                     .withColumnRenamed("scrapping_web", "official_site"))
-    both = reseller_days.join(official_days, ROUTE + ["scrapping_date"])
+                     F.max(F.col("scrapping_web") == F.col("official_site")).alias("on_official"),
+                     F.first("_sites").alias("_sites")))
+    both = (F.array_contains("_sites", F.lit(RESELLER))
+            & F.array_contains("_sites", F.col("official_site")))
     side = (F.when(F.col("on_reseller") & ~F.col("on_official"), F.lit("reseller_only"))
             .when(F.col("on_official") & ~F.col("on_reseller"), F.lit("official_only")))
-    return (journeys.join(both, ROUTE + ["scrapping_date", "official_site"])
-            .withColumn("side", side).where(F.col("side").isNotNull())
+    return (journeys.where(both).withColumn("side", side).where(F.col("side").isNotNull())
             .select(*PAIR_KEY, "side"))
 
 

@@ -21,20 +21,25 @@ TIMETABLE_CHANGE = dt.date(2025, 12, 14)
 
 def timetable_inference(fares: DataFrame) -> DataFrame:
     """Per route, carrier and departure clock: the travel days it ran and its most
-    frequent arrival clock (earliest on ties)."""
-    df = with_carrier_key(fares).where(F.col("departure_time").isNotNull())
-    days = df.groupBy(*DEPARTURE).agg(
-        F.min("departure_date").alias("first_day"),
-        F.max("departure_date").alias("last_day"),
-        F.count_distinct("departure_date").alias("days"))
-    arrivals = (df.where(F.col("arrival_time").isNotNull())
-                .groupBy(*DEPARTURE, "arrival_time").agg(F.count(F.lit(1)).alias("_n"))
-                .groupBy(*DEPARTURE)
-                .agg(F.min_by("arrival_time", F.struct(-F.col("_n"), F.col("arrival_time")))
-                     .alias("usual_arrival")))
-    cond = [days[c].eqNullSafe(arrivals[c]) for c in DEPARTURE]
-    joined = days.join(arrivals, cond, "left")
-    return joined.select(*[days[c] for c in DEPARTURE], "first_day", "last_day", "days", "usual_arrival")
+    frequent arrival clock (earliest on ties).
+
+    One pass: rows are counted per departure slot, travel day and arrival clock (a
+    partial aggregation); a window per slot and arrival clock totals each arrival,
+    and the slot aggregation reuses the window's partitioning. A slot's window holds
+    its travel days times its arrival clocks, however many rows a route has."""
+    per_day = (with_carrier_key(fares).where(F.col("departure_time").isNotNull())
+               .groupBy(*DEPARTURE, "departure_date", "arrival_time")
+               .agg(F.count(F.lit(1)).alias("_n")))
+    arrival_total = F.sum("_n").over(Window.partitionBy(*DEPARTURE, "arrival_time"))
+    ranked = per_day.withColumn("_arr_n", arrival_total)
+    best = F.min(F.when(F.col("arrival_time").isNotNull(),
+                        F.struct((-F.col("_arr_n")).alias("k"), F.col("arrival_time").alias("a"))))
+    return (ranked.groupBy(*DEPARTURE)
+            .agg(F.min("departure_date").alias("first_day"),
+                 F.max("departure_date").alias("last_day"),
+                 F.count_distinct("departure_date").alias("days"),
+                 best.alias("_best"))
+            .select(*DEPARTURE, "first_day", "last_day", "days", F.col("_best.a").alias("usual_arrival")))
 
 
 TIMETABLE_INFERENCE_SQL = LOG_FARES_CTE + """, f AS (
