@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railprice.schema import FARE_COLUMNS, JOURNEY_KEY
@@ -53,5 +53,29 @@ def conform(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return df.select(*cols, *(extra or []))
 
 
+def with_group_median(hist: DataFrame, keys: list[str], value: str, weight: str,
+                       name: str) -> DataFrame:
+    """Histogram rows (one per group and distinct ``value``, with row count
+    ``weight``) with the group's total count ``_n`` and the exact median of ``value``
+    as column ``name``: the value at the middle position, or halfway between the two
+    middle values for an even count, as Spark's ``median``.
+
+    Cumulative counts over the histogram locate the middle positions. A window
+    partition holds one group's distinct values, never its rows, so a hot group
+    costs no more than its number of distinct prices."""
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    h = (hist.withColumn("_cum", F.sum(weight).over(upto))
+         .withColumn("_n", F.sum(weight).over(group)))
+
+    def at(pos):
+        covers = (F.col("_cum") - F.col(weight) < pos) & (pos <= F.col("_cum"))
+        return F.max(F.when(covers, F.col(value))).over(group)
+    return (h.withColumn("_lo", at(F.floor((F.col("_n") + 1) / 2)))
+            .withColumn("_hi", at(F.floor(F.col("_n") / 2) + 1))
+            .withColumn(name, F.col("_lo") + (F.col("_hi") - F.col("_lo")) * 0.5)
+            .drop("_cum", "_lo", "_hi"))
+
+
 __all__ = ["FARE_COLUMNS", "lead_days", "priced", "exact_mean", "with_carrier_key",
-           "keyed_journeys", "union_fares", "conform"]
+           "keyed_journeys", "union_fares", "conform", "with_group_median"]

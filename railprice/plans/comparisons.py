@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railprice.functions.text import clock_hour
-from railprice.operators.fares import exact_mean, keyed_journeys, priced
+from railprice.operators.fares import exact_mean, keyed_journeys, priced, with_group_median
 from railprice.operators.joins import join_group_stats
 from railprice.schema import PRICE_TYPE, ROUTE
 from railprice.session import materialize
@@ -260,30 +260,6 @@ FROM priced
 """
 
 
-def _with_group_median(hist: DataFrame, keys: list[str], value: str, weight: str,
-                       name: str) -> DataFrame:
-    """Histogram rows (one per group and distinct ``value``, with row count
-    ``weight``) with the group's total count ``_n`` and the exact median of ``value``
-    as column ``name``: the value at the middle position, or halfway between the two
-    middle values for an even count, as Spark's ``median``.
-
-    Cumulative counts over the histogram locate the middle positions. A window
-    partition holds one group's distinct values, never its rows, so a hot group
-    costs no more than its number of distinct prices."""
-    group = Window.partitionBy(*keys)
-    upto = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    h = (hist.withColumn("_cum", F.sum(weight).over(upto))
-         .withColumn("_n", F.sum(weight).over(group)))
-
-    def at(pos):
-        covers = (F.col("_cum") - F.col(weight) < pos) & (pos <= F.col("_cum"))
-        return F.max(F.when(covers, F.col(value))).over(group)
-    return (h.withColumn("_lo", at(F.floor((F.col("_n") + 1) / 2)))
-            .withColumn("_hi", at(F.floor(F.col("_n") / 2) + 1))
-            .withColumn(name, F.col("_lo") + (F.col("_hi") - F.col("_lo")) * 0.5)
-            .drop("_cum", "_lo", "_hi"))
-
-
 def price_outliers(fares: DataFrame, min_rows: int = 5, threshold: float = 5.0) -> DataFrame:
     """Fares far from their route, site and lead-time median, by the median absolute
     deviation: rows with |price - median| > threshold x MAD (MAD > 0), in groups of at
@@ -300,12 +276,12 @@ def price_outliers(fares: DataFrame, min_rows: int = 5, threshold: float = 5.0)
     rows = priced(fares).select(*keys, "log_file", "line_no",
                                 F.col("price").cast("double").alias("_p"), "price")
     hist = materialize(rows.groupBy(*keys, "_p").agg(F.count(F.lit(1)).alias("_w")), "price_histogram")
-    centred = (_with_group_median(hist, keys, "_p", "_w", "group_median")
+    centred = (with_group_median(hist, keys, "_p", "_w", "group_median")
                .where(F.col("_n") >= min_rows)
                .withColumn("_dev", F.abs(F.col("_p") - F.col("group_median"))))
     dev_hist = centred.groupBy(*keys, "_dev").agg(F.sum("_w").alias("_w"),
                                                   F.first("group_median").alias("group_median"))
-    spread_ = _with_group_median(dev_hist, keys, "_dev", "_w", "mad")
+    spread_ = with_group_median(dev_hist, keys, "_dev", "_w", "mad")
     stats = materialize(spread_.groupBy(*keys)
                         .agg(F.first("group_median").alias("group_median"), F.first("mad").alias("mad"))
                         .where(F.col("mad") > 0), "price_outlier_stats")

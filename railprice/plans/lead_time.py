@@ -1,10 +1,9 @@
 """How prices move as departure approaches.
 
 All analyses read priced fare rows (``operators.fares.priced``), count repeated rows,
-and compare stations and carriers as exact text. Aggregates are algebraic or use
-Spark's exact ``percentile``, which pre-aggregates value counts per partition, so a
-hot route is combined map-side before the shuffle instead of landing whole in one
-task.
+and compare stations and carriers as exact text. Aggregates are algebraic, or, for
+medians, read off a per-group price histogram that a partial aggregation builds
+map-side, so a hot route never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railprice.functions.text import clock_hour
-from railprice.operators.fares import exact_mean, keyed_journeys, priced
+from railprice.operators.fares import exact_mean, keyed_journeys, priced, with_group_median
 from railprice.schema import PRICE_TYPE, ROUTE
 from railprice.sources.fare_logs import LOG_FARES_CTE
 
@@ -21,14 +20,22 @@ LEAD_CHOICES = (1, 7, 14, 30)
 
 
 def price_stats(df: DataFrame, keys: list[str]) -> DataFrame:
-    """n, min, exact mean, median (mean of the middle pair) and max of price."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("price").cast(PRICE_TYPE).alias("min_price"),
-        exact_mean("price").alias("mean_price"),
-        F.median(F.col("price").cast("double")).alias("median_price"),
-        F.max("price").cast(PRICE_TYPE).alias("max_price"),
-    )
+    """n, min, exact mean, median (mean of the middle pair) and max of price.
+
+    All five come from one price histogram per group: rows are counted per group and
+    price in a partial hash aggregation, so a hot route is reduced map-side to its
+    distinct prices before the shuffle. The median is read off the histogram's
+    cumulative counts and the mean is the exact decimal sum over the count."""
+    hist = (df.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("_w"))
+            .withColumn("_p", F.col("price").cast("double")))
+    return (with_group_median(hist, keys, "_p", "_w", "_median")
+            .groupBy(*keys).agg(
+                F.sum("_w").alias("n"),
+                F.min("price").cast(PRICE_TYPE).alias("min_price"),
+                F.try_divide(F.sum(F.col("price") * F.col("_w")).cast("double"), F.sum("_w"))
+                .alias("mean_price"),
+                F.first("_median").alias("median_price"),
+                F.max("price").cast(PRICE_TYPE).alias("max_price")))
 
 
 def price_by_lead_time(fares: DataFrame) -> DataFrame:

@@ -86,14 +86,18 @@ def ensure_dir(path: str) -> None:
         os.makedirs(p, exist_ok=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores round-robin over
-    the cores, so per-row work runs in parallel. Large inputs already have enough
-    splits and pass through unchanged (no shuffle)."""
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over the cores, so
+    per-row work runs in parallel. With ``keys`` (unique per row) rows are hashed on
+    them, which is deterministic on retry without the local sort a round-robin
+    repartition needs. Large inputs already have enough splits and pass through
+    unchanged (no shuffle)."""
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

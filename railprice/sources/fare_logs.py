@@ -44,15 +44,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
-    """Each line split once: its fields trimmed, with missing markers as NULL, its
-    field count and whether it is empty. This projection sits below the header join,
-    which the rule filters cannot cross, so the split is not inlined into every rule
-    that reads a field."""
+    """Each line split once: its 11 fields trimmed, with missing markers as NULL
+    (``_f0`` to ``_f10``), its field count and whether it is empty. The fields are
+    plain expressions over one shared split (no lambda, so whole-stage codegen
+    covers them). This projection sits below the header join, which the rule filters
+    cannot cross, so the split is not inlined into every rule that reads a field."""
     body = _strip_cr(F.col("line"))
     fields = F.split(body, ",", -1)
     return lines.select(
         "log_file", "line_no",
-        F.transform(fields, lambda v: null_if_missing(utrim(v))).alias("_fields"),
+        *[null_if_missing(utrim(F.get(fields, i))).alias(f"_f{i}") for i in range(len(FARE_COLUMNS))],
         F.size(fields).alias("_n_fields"),
         (body == "").alias("_empty"),
         F.col("line").endswith("\r").alias("has_cr"),
@@ -62,7 +63,7 @@ def _split_lines(lines: DataFrame) -> DataFrame:
 def _typed_lines(split: DataFrame) -> DataFrame:
     """The 11 fare columns typed from the split fields, and whether all values pass
     their rules."""
-    raw = {name: F.get(F.col("_fields"), i) for i, name in enumerate(FARE_COLUMNS)}
+    raw = {name: F.col(f"_f{i}") for i, name in enumerate(FARE_COLUMNS)}
 
     def optional_ok(name, pattern, typed):
         v = raw[name]
@@ -98,7 +99,7 @@ def classify_log_lines(lines: DataFrame, headers: DataFrame | None = None) -> Da
     headers among ``lines``; an incremental import passes the headers seen so far.
     """
     headers = broadcast_if_small(file_headers(lines) if headers is None else headers)
-    typed = _typed_lines(_split_lines(spread(lines)))
+    typed = _typed_lines(_split_lines(spread(lines, "log_file", "line_no")))
     header_ok = F.coalesce(F.col("header_ok"), F.lit(False))
     reason = (
         F.when(~header_ok, F.lit("bad_header"))

@@ -43,7 +43,7 @@ def test_matches_reference_sql(spark, sf01, job, sql):
 def test_histogram_median_equals_spark_median(spark):
     import random
     from pyspark.sql import functions as F
-    from railprice.plans.comparisons import _with_group_median
+    from railprice.operators.fares import with_group_median
     rnd = random.Random(7)
     rows = []
     for g, size in enumerate([1, 2, 3, 4, 7, 10, 51]):
@@ -51,7 +51,7 @@ def test_histogram_median_equals_spark_median(spark):
     df = spark.createDataFrame(rows, "g INT, v DOUBLE")
     hist = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("w"))
     got = {r["g"]: (r["_n"], r["m"]) for r in
-           _with_group_median(hist, ["g"], "v", "w", "m").select("g", "_n", "m").distinct().collect()}
+           with_group_median(hist, ["g"], "v", "w", "m").select("g", "_n", "m").distinct().collect()}
     want = {r["g"]: (r["n"], r["m"]) for r in
             df.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.median("v").alias("m")).collect()}
     assert got == want
