@@ -45,19 +45,19 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def _split_lines(lines: DataFrame) -> DataFrame:
     """Each line split once: its 11 fields trimmed, with missing markers as NULL
-    (``_f0`` to ``_f10``), its field count and whether it is empty. The fields are
-    plain expressions over one shared split (no lambda, so whole-stage codegen
-    covers them). This projection sits below the header join, which the rule filters
-    cannot cross, so the split is not inlined into every rule that reads a field."""
+    (``_f0`` to ``_f10``), its field count and whether it is empty.
+
+    The fields come out of a generator (``inline`` of a one-element array). Spark
+    never pushes a filter on generator output below the generator, so rules and
+    downstream filters that read the fields run after this step, on fields computed
+    once per line, instead of each re-splitting the line inside the scan."""
     body = _strip_cr(F.col("line"))
-    fields = F.split(body, ",", -1)
-    return lines.select(
-        "log_file", "line_no",
-        *[null_if_missing(utrim(F.get(fields, i))).alias(f"_f{i}") for i in range(len(FARE_COLUMNS))],
-        F.size(fields).alias("_n_fields"),
-        (body == "").alias("_empty"),
-        F.col("line").endswith("\r").alias("has_cr"),
-    )
+    parts = lines.select("log_file", "line_no", F.split(body, ",", -1).alias("_parts"),
+                         (body == "").alias("_empty"), F.col("line").endswith("\r").alias("has_cr"))
+    fields = F.struct(
+        *[null_if_missing(utrim(F.get(F.col("_parts"), i))).alias(f"_f{i}") for i in range(len(FARE_COLUMNS))],
+        F.size("_parts").alias("_n_fields"), F.col("_empty").alias("_empty"), F.col("has_cr").alias("has_cr"))
+    return parts.select("log_file", "line_no", F.inline(F.array(fields)))
 
 
 def _typed_lines(split: DataFrame) -> DataFrame:
