@@ -74,3 +74,23 @@ def station_label_catalog(rendered_cards: DataFrame, search_log: DataFrame) -> D
             .groupBy("label").agg(F.count(F.lit(1)).alias("n"))
             .withColumn("city", T.station_city(F.col("label")))
             .select("label", "city", "n"))
+
+
+# DuckDB statement of the station label catalogue over views named rendered_cards and
+# search_log; the character class is the same Unicode white space that utrim removes.
+STATION_LABEL_CATALOG_SQL = r"""
+WITH cards AS (
+    SELECT DISTINCT search_id, card_pos, detail_text FROM rendered_cards
+    WHERE search_id IN (SELECT search_id FROM search_log WHERE scrapping_web = 'Ouigo')
+), lines AS (
+    SELECT string_split_regex(detail_text, '\r?\n') AS l FROM cards
+), labels AS (
+    SELECT regexp_replace(l[2], '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS label FROM lines
+    UNION ALL
+    SELECT regexp_replace(l[4], '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS label FROM lines
+)
+SELECT label,
+       regexp_replace(regexp_replace(label, '-.*$', '', 's'), '^[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS city,
+       count(*) AS n
+FROM labels WHERE label IS NOT NULL AND label <> '' GROUP BY label
+"""
