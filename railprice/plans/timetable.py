@@ -126,6 +126,25 @@ def link_shifted_departures(fares: DataFrame, tolerance_minutes: int = 5) -> Dat
                        F.count(F.lit(1)).over(wr).alias("group_size"))
 
 
+LINK_SHIFTED_DEPARTURES_SQL = LOG_FARES_CTE + """, nodes AS (
+    SELECT DISTINCT departure_station, arrival_station, upper(train_company) AS train_company, departure_time,
+           CAST(split_part(departure_time, ':', 1) AS INTEGER) * 60
+           + CAST(split_part(departure_time, ':', 2) AS INTEGER) AS m
+    FROM log_fares WHERE departure_time IS NOT NULL
+), starts AS (
+    SELECT *, CASE WHEN m - lag(m) OVER w <= 5 THEN 0 ELSE 1 END AS s
+    FROM nodes WINDOW w AS (PARTITION BY departure_station, arrival_station, train_company ORDER BY m)
+), runs AS (
+    SELECT *, sum(s) OVER (PARTITION BY departure_station, arrival_station, train_company ORDER BY m
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS r
+    FROM starts
+)
+SELECT departure_station, arrival_station, train_company, departure_time,
+       min(departure_time) OVER g AS train_ref, count(*) OVER g AS group_size
+FROM runs WINDOW g AS (PARTITION BY departure_station, arrival_station, train_company, r)
+"""
+
+
 def duration_consistency_check(fares: DataFrame) -> DataFrame:
     """Per site: rows whose stored duration agrees with the clocks (modulo a day),
     negative durations, and rows without a duration."""

@@ -25,6 +25,7 @@ CASES = [
     (jobs.timetable_changes, timetable.TIMETABLE_CHANGES_SQL),
     (jobs.overnight_journeys, timetable.OVERNIGHT_JOURNEYS_SQL),
     (jobs.duration_consistency_check, timetable.DURATION_CONSISTENCY_CHECK_SQL),
+    (jobs.link_shifted_departures, timetable.LINK_SHIFTED_DEPARTURES_SQL),
     (jobs.monthly_route_site_rollup, rollups.MONTHLY_ROUTE_SITE_ROLLUP_SQL),
     (jobs.site_carrier_lead_cube, rollups.SITE_CARRIER_LEAD_CUBE_SQL),
     (jobs.rolling_route_price_index, rollups.ROLLING_ROUTE_PRICE_INDEX_SQL),
