@@ -24,7 +24,7 @@ BATCH_JOBS = [
     "missing_captures", "daily_capture_coverage", "rerun_searches", "calendar_mismatch_searches",
     "late_landings", "duplicate_snapshots", "resolve_stations", "route_site_coverage",
     "search_yield_by_site", "unpriced_share_by_lead", "channel_gap_from_captures",
-    "log_capture_reconcile", "lead_time_report_all_sources",
+    "log_capture_reconcile", "lead_time_report_all_sources", "price_by_capture_hour",
 ]
 
 
