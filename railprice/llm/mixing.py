@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from railprice.llm.common import running_offsets
 from railprice.operators.pages import ship_package
+from railprice.session import materialize
 
 BLOCK_WORDS = 2048
 SLOTS_PER_ROW = 10_000
@@ -99,7 +100,7 @@ def mix_sources(docs: DataFrame, outputs: int = 64, seed: int = 7) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    sized = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"))
+    sized = materialize(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")), "document_words")
     totals = {r["source"]: r["words"] for r in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
     targets = source_targets(totals)
     sources = pd.DataFrame({"source": list(targets), "source_size": [totals[s] for s in targets],
