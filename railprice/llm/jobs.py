@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railprice.llm import jaccard, language, leaks, lines, mixing, repeats, shards, tokens, toxicity
+from railprice.llm import jaccard, language, leaks, lines, mixing, repeats, shards, tokens, toxicity, vectors
 from railprice.llm.common import documents
 
 
@@ -32,6 +32,11 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.remove_widespread_lines(documents(spark, data_dir))
 
 
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more."""
+    return vectors.similar_vectors(_table(spark, data_dir, "embeddings"))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles are alike by 0.8 or more."""
     return jaccard.similar_documents(documents(spark, data_dir))

@@ -103,6 +103,17 @@ def train_language_model(docs: DataFrame) -> LanguageModel | None:
     return LanguageModel(present[order], sample["lang"].to_numpy(dtype=object)[order])
 
 
+def _predictions(model: LanguageModel | None, texts: list) -> tuple[list[str], np.ndarray]:
+    known = [i for i, t in enumerate(texts) if model and t and LETTER.search(t)]
+    languages, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+    for at in range(0, len(known), BATCH_TEXTS):
+        rows = known[at:at + BATCH_TEXTS]
+        best, scores[rows] = model.predict([texts[i] for i in rows])
+        for i, language in zip(rows, best):
+            languages[i] = model.languages[language]
+    return languages, scores
+
+
 def predict_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) for every document.
 
@@ -114,15 +125,7 @@ def predict_language(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def predict(batches):
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            known = [i for i, t in enumerate(texts) if model.value and t and LETTER.search(t)]
-            languages, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            for at in range(0, len(known), BATCH_TEXTS):
-                rows = known[at:at + BATCH_TEXTS]
-                best, score = model.value.predict([texts[i] for i in rows])
-                scores[rows] = score
-                for i, language in zip(rows, best):
-                    languages[i] = model.value.languages[language]
+            languages, scores = _predictions(model.value, batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(languages, pa.string()),
                                               pa.array(scores)], names=["doc_id", "lang_pred", "score"])
 
@@ -130,6 +133,19 @@ def predict_language(docs: DataFrame, training: DataFrame) -> DataFrame:
                         "doc_id LONG, lang_pred STRING, score DOUBLE")
 
 
+def with_known_language(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text has a language. Without anything to learn
+    from, no row has."""
+    model = docs.sparkSession.sparkContext.broadcast(train_language_model(training))
+
+    def keep(batches):
+        for batch in batches:
+            languages, _ = _predictions(model.value, batch.column("text").to_pylist())
+            yield batch.filter(pa.array([language != UNKNOWN for language in languages], pa.bool_()))
+
+    return python_stage(docs, keep, docs.schema)
+
+
 def held_out(modulus: int, remainder: int):
     """True for rows kept from training, by the checksum of their id. Null ids are not."""
     checksum = F.crc32(F.col("doc_id").cast("string"))
