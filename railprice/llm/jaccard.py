@@ -6,6 +6,7 @@ Jaccard distance is a metric, so distances to a few pivots bound all others.
    two similar documents share many of them. Each document therefore joins the regions of
    a fifth of its shingles, rarest first, plus a margin. It leaves again if fewer of these
    are shared with anyone than a similar pair must have in common.
+   Regions are cut by set size, the distance to the empty set.
 2. Inside a region, documents are pivots. Distances to earlier pivots give windows, by the
    triangle inequality, outside of which no similar document can lie. Only documents in the
    windows of all pivots and not yet in the same group are compared, on their full sets.
@@ -34,6 +35,8 @@ MARGIN = 0.02
 # Shingle frequencies are counted in this many hashed places: a bounded table that orders
 # shingles, and any order gives exact results.
 FREQUENCY_BITS = 16
+# A little above 1 / similarity, so that rounding never separates similar sizes by two bands.
+BAND_RATIO = 1.26
 CELL_DOCUMENTS = 1000
 COMMON_PIVOTS = 16
 
@@ -171,9 +174,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = (joined.join(regions, "shingle").groupBy("set_key")
                .agg(F.count("*").alias("shared"), F.collect_set("region").alias("regions"))
                .join(distinct, "set_key").where(F.col("shared") / F.col("copies") >= shared_at_least(F.col("size")))
-               .select("set_key", "node", F.explode("regions").alias("region")))
-    members = materialize(members, "region_members")
-    members = members.join(members.groupBy("region").agg(F.count("*").alias("documents")).where("documents > 1"), "region")
+               .select("set_key", "node", "size", F.explode("regions").alias("region")))
+    members = _useful_regions(materialize(_by_size(members), "region_members"))
 
     # The text with the smallest id stands for its set; of rows with that id, the right one.
     texts = python_stage(rows.join(members.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi"),
@@ -194,6 +196,26 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                     .alias("component_id")))
 
 
+def _by_size(members: DataFrame) -> DataFrame:
+    """Cut regions into bands of set size, which is a distance too: similar sets differ in size
+    by a quarter at most. Each document joins its own band and, as a guest, the next one."""
+    band = F.floor(F.log("size") / math.log(BAND_RATIO)).cast("int")
+    return (members.withColumn("guest", F.explode(F.array(F.lit(0), F.lit(1))))
+            .select("set_key", "node", "guest", F.xxhash64("region", band + F.col("guest")).alias("region")))
+
+
+def _useful_regions(members: DataFrame) -> DataFrame:
+    """Members of the regions where documents can meet that have not met elsewhere, with the
+    number of ``documents`` there. Guests alone have met in their own band, and of regions with
+    the same members one is enough."""
+    regions = (members.groupBy("region").agg(
+                   F.count("*").alias("documents"), F.min("guest").alias("guest"),
+                   F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("two"))
+               .where("documents > 1 AND guest = 0")
+               .groupBy("documents", "one", "two").agg(F.min("region").alias("region")).select("region", "documents"))
+    return members.join(regions, "region").drop("guest")
+
+
 def _keyed_texts(batches):
     for batch in batches:
         keys = [int(signed(sequence_hash(shingles(raw))[None])[0]) for raw in utf8(batch.column("text"))]
