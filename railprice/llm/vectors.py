@@ -20,9 +20,10 @@ from railprice.operators.pages import ship_package
 from railprice.session import materialize
 
 SHARD_VECTORS = 8192
-QUERY_VECTORS = 2048
-NEIGHBOURS = 16
-BUILD_BEAM = 48
+QUERY_VECTORS = 32768
+NEIGHBOURS = 12
+BUILD_BEAM = 32
+CANDIDATES = 32
 FIRST_BEAM = 32
 AUDITED = 64
 RECALL = 0.99
@@ -60,7 +61,7 @@ def search_layer(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, st
 
 def _diverse(vectors: np.ndarray, centre: np.ndarray, near: np.ndarray, cosine: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` neighbours, best first, each nearer to the centre than to those chosen."""
-    order = np.argsort(-cosine, kind="stable")
+    order = np.argsort(-cosine, kind="stable")[:CANDIDATES]
     near, cosine = near[order], cosine[order]
     between = vectors[near] @ vectors[near].T
     chosen: list[int] = []
