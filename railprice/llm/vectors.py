@@ -136,18 +136,22 @@ class SmallWorld:
         audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
         truth = queries[audited] @ self.vectors.T >= least
         results: list = [None] * len(queries)
-        todo = np.arange(len(queries))
+        # A search is settled when even the worst of its beam is no link any more.
+        todo, settled = np.arange(len(queries)), np.zeros(len(queries), dtype=bool)
         while len(todo):
-            if beam >= n // 4:  # as wide as that, looking at every vector is cheaper
+            if beam >= n // 40:  # as wide as that, looking at every vector is cheaper
                 for i in todo:
                     results[i] = np.flatnonzero(self.vectors @ queries[i] >= least)
                 break
             found, cosine = self.search(queries[todo], beam)
             for i, near, score in zip(todo, found, cosine):
                 results[i] = near[score >= least]
-            hits = sum(np.count_nonzero(t[results[i]]) for i, t in zip(audited, truth))
-            passed = hits >= RECALL * np.count_nonzero(truth)
-            todo = todo[cosine[:, -1] >= least] if passed else np.arange(len(queries))
+            settled[todo] = cosine[:, -1] < least
+            checked = [(i, t) for i, t in zip(audited, truth) if settled[i]]
+            hits = sum(np.count_nonzero(t[results[i]]) for i, t in checked)
+            if hits < RECALL * sum(np.count_nonzero(t) for _, t in checked):
+                settled[:] = False
+            todo = np.flatnonzero(~settled)
             beam *= 2
         return [self.order[r] for r in results]
 
