@@ -211,9 +211,12 @@ def channel_only_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -------------------------------------------------------------------------- pages
 
-def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured pages parsed once, deduplicated and joined to their ok searches."""
-    snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "html"])
+def page_manifest(spark: SparkSession, data_dir: str, site: str | None = None) -> DataFrame:
+    """Captured pages parsed once, deduplicated and joined to their ok searches. With
+    ``site``, pages whose landing path names another site are not parsed."""
+    snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "file_path", "html"])
+    if site:
+        snapshots = pages.pages_of_site(snapshots, site)
     searches = read_table(spark, data_dir, "search_log")
     return pages.page_manifest(pages.parse_pages(snapshots), searches)
 
@@ -236,17 +239,17 @@ def load_page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ouigo_page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares of captured Ouigo pages."""
-    return pages.ouigo_page_fares(page_manifest(spark, data_dir))
+    return pages.ouigo_page_fares(page_manifest(spark, data_dir, "Ouigo"))
 
 
 def renfe_page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares of captured Renfe pages."""
-    return pages.renfe_page_fares(page_manifest(spark, data_dir))
+    return pages.renfe_page_fares(page_manifest(spark, data_dir, "Renfe"))
 
 
 def trainline_page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares of captured reseller pages."""
-    return pages.trainline_page_fares(page_manifest(spark, data_dir))
+    return pages.trainline_page_fares(page_manifest(spark, data_dir, "Trainline"))
 
 
 def explode_journey_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,23 +259,23 @@ def explode_journey_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_carrier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logo labels of captured Renfe pages."""
-    return pages.extract_carrier_labels(page_manifest(spark, data_dir))
+    return pages.extract_carrier_labels(page_manifest(spark, data_dir, "Renfe"))
 
 
 def dedup_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """First copy and copy count of repeated reseller cards per page."""
-    return pages.dedup_journeys(page_manifest(spark, data_dir))
+    return pages.dedup_journeys(page_manifest(spark, data_dir, "Trainline"))
 
 
 def audit_carrier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card and logo counts of Renfe pages."""
-    return pages.audit_carrier_counts(page_manifest(spark, data_dir))
+    return pages.audit_carrier_counts(page_manifest(spark, data_dir, "Renfe"))
 
 
 def page_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each captured page did or did not yield fares."""
     snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "html"])
-    return pages.page_parse_audit(snapshots, read_table(spark, data_dir, "search_log"))
+    return pages.page_parse_audit(snapshots, read_table(spark, data_dir, "search_log")).drop("search_id")
 
 
 # ------------------------------------------------------------------ rendered cards

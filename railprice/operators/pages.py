@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from railprice.functions import text as T
 from railprice.operators.fares import conform
-from railprice.schema import PRICE_TYPE
+from railprice.schema import PRICE_TYPE, SITES
 from railprice.session import spread
 
 CARD_STRUCT = pa.struct([
@@ -112,6 +112,14 @@ def parse_pages(pages: DataFrame, keep_missing: bool = False) -> DataFrame:
     return spread(pages).mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
+def pages_of_site(snapshots: DataFrame, site: str) -> DataFrame:
+    """Pages that may be from ``site``: their landing path (``landing/<site>/...``) names it,
+    or no known site. The search of a page decides in the end."""
+    named = F.lower(F.get(F.split("file_path", "/"), 1))
+    others = [s.lower() for s in SITES if s != site]
+    return snapshots.where(F.coalesce(~named.isin(others), F.lit(True)))
+
+
 def ok_searches(search_log: DataFrame) -> DataFrame:
     """Successful searches with trimmed requested stations."""
     return (search_log.where(F.col("status") == "ok")

@@ -287,7 +287,9 @@ def price_outliers(fares: DataFrame, min_rows: int = 5, threshold: float = 5.0)
                         .where(F.col("mad") > 0), "price_outlier_stats")
     out = (join_group_stats(rows, stats, keys)
            .withColumn("_dev", F.abs(F.col("_p") - F.col("group_median"))))
-    return (out.where(F.col("_dev") > threshold * F.col("mad"))
+    # Medians of cents are multiples of half a cent, and medians of those of a quarter, so
+    # whole quarter cents compare exactly.
+    return (out.where(F.round(F.col("_dev") * 400) > threshold * F.round(F.col("mad") * 400))
             .select("log_file", "line_no", "price", "group_median", "mad",
                     ((F.col("_p") - F.col("group_median")) / F.col("mad")).alias("score")))
 

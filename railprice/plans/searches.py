@@ -179,7 +179,9 @@ def duplicate_snapshots(page_snapshots: DataFrame) -> DataFrame:
 
     Rows are compared by a digest of all six columns, so the HTML itself is never
     shuffled."""
-    digest = F.sha2(F.to_json(F.struct(*page_snapshots.columns)), 256)
+    exact = [F.col(c).cast("string") for c in page_snapshots.columns]
+    # As an array, a null differs from an empty text and fields cannot run together.
+    digest = F.sha2(F.to_json(F.array(*exact)), 256)
     return (page_snapshots.select("snapshot_id", digest.alias("_digest"))
             .groupBy("snapshot_id")
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("_digest").alias("versions"))

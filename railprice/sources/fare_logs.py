@@ -32,7 +32,7 @@ REASONS = ("bad_header", "empty", "field_count", "bad_value")
 
 
 def _strip_cr(c):
-    return F.regexp_replace(c, r"\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def read_fare_csv(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType(FARE_SCHEMA.fields + [T.StructField("_site", T.StringType())])
     return (spark.read.schema(schema)
             .option("header", True).option("nullValue", "NA").option("dateFormat", "yyyy-MM-dd")
-            .option("mode", "FAILFAST")
+            .option("mode", "FAILFAST").option("enforceSchema", False)
             .csv(folder)
             .select(*FARE_COLUMNS))
 

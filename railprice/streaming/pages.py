@@ -35,8 +35,6 @@ PAGE_SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 LEDGER_SCHEMA = T.StructType([T.StructField("snapshot_id", T.LongType())])
-# How long after a page lands an exact copy of it may still be delivered again.
-REDELIVERY_WINDOW = "14 days"
 
 
 def page_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -81,9 +79,9 @@ def read_ingested_fares(spark: SparkSession, table: str) -> DataFrame:
 # ------------------------------------------------------------ streaming boards
 
 def _deduplicated(stream: DataFrame) -> DataFrame:
-    """Pages once per snapshot, remembering snapshots for the redelivery window."""
-    return (stream.withWatermark("landed_at", REDELIVERY_WINDOW)
-            .dropDuplicatesWithinWatermark(["snapshot_id"]))
+    """Pages once per snapshot. Every snapshot id is remembered, so a page counts
+    however late it lands, and a copy never counts twice."""
+    return stream.dropDuplicates(["snapshot_id"])
 
 
 def _board_sink(board: str):

@@ -133,3 +133,9 @@ def test_audit_fare_counts_match_page_fares(spark, sf01):
     per_page = {r[0]: r[1] for r in jobs.load_page_fares(spark, sf01).groupBy("snapshot_id").count().collect()}
     counted = {r["snapshot_id"]: r["n_fares"] for r in audit.where(F.col("n_fares") > 0).collect()}
     assert counted == per_page
+
+
+def test_pages_of_other_sites_are_left_out_before_the_parse(spark):
+    paths = [("landing/renfe/a.html",), ("landing/ouigo/b.html",), ("landing/elsewhere/c.html",), (None,), ("d.html",)]
+    kept = pages.pages_of_site(spark.createDataFrame(paths, "file_path STRING"), "Renfe")
+    assert {r[0] for r in kept.collect()} == {"landing/renfe/a.html", "landing/elsewhere/c.html", None, "d.html"}

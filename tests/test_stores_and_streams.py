@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from railprice.plans import fare_table
@@ -67,6 +68,30 @@ def test_versioned_table_switches_atomically(spark, scratch_dir):
     assert back.count() == 2 and back.where(F.col("price").isNull()).count() == 1
 
 
+def test_csv_with_another_column_order_is_refused(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "swapped")
+    swapped = list(FARE_COLUMNS)
+    swapped[0], swapped[2] = swapped[2], swapped[0]
+    fares(spark, [fare("08:00", "10.50")]).select(*swapped, F.lit("Renfe").alias("_site")).write.partitionBy("_site").csv(folder, header=True)
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        fare_store.read_fare_csv(spark, folder).collect()
+
+
+def test_lag_monitor_counts_pages_months_late(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "late_pages")
+    days = [dt.datetime(2025, 6, 1, 8), dt.datetime(2025, 6, 2, 8), dt.datetime(2025, 6, 3, 8),
+            dt.datetime(2025, 3, 1, 8), dt.datetime(2025, 6, 4, 8), dt.datetime(2025, 3, 1, 8)]
+    for i, landed in enumerate(days):  # the last file delivers the March page again
+        row = (min(i, 3) if i != 4 else 4, None, "landing/renfe/x.html", landed - dt.timedelta(hours=1), landed, None)
+        page = spark.createDataFrame([row], page_streams.PAGE_SNAPSHOT_SCHEMA)
+        page.coalesce(1).write.mode("append").parquet(landing)
+    board = os.path.join(scratch_dir, "late_board")
+    page_streams.start_capture_lag_monitor(spark, landing, board, os.path.join(scratch_dir, "late_cp"),
+                                           files_per_batch=1).awaitTermination()
+    rows = {str(r["landing_day"]): r["pages"] for r in page_streams.read_board(spark, board).collect()}
+    assert rows == {"2025-03-01": 1, "2025-06-01": 1, "2025-06-02": 1, "2025-06-03": 1, "2025-06-04": 1}
+
+
 def _land(df, folder, name):
     staging = folder + "_" + name
     df.coalesce(1).write.parquet(staging)
