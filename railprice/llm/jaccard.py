@@ -4,8 +4,8 @@ Jaccard distance is a metric, so distances to a few pivots bound all others.
 
 1. Single shingles are the first pivots. A document is nearer than 1 to those it holds, and
    two similar documents share many of them. Each document therefore joins the regions of
-   a fifth of its shingles, rarest first, plus a margin. It leaves again if fewer of these
-   are shared with anyone than a similar pair must have in common.
+   a fifth of its shingles, rarest first, plus a margin. Similar pairs have several of these
+   in common, so it leaves its last regions again, or all if it shares too few.
    Regions are cut by set size, the distance to the empty set.
 2. Inside a region, documents are pivots. Distances to earlier pivots give windows, by the
    triangle inequality, outside of which no similar document can lie. Only documents in the
@@ -171,14 +171,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     joined = _joined_regions(rows.where("doc_id IS NOT NULL"), frequency)
     regions = materialize(joined.groupBy("shingle").agg(F.min("set_key").alias("region"), F.max("set_key").alias("last"))
                           .where("region < last").drop("last"), "shared_shingles")
-    members = (joined.join(regions, "shingle").groupBy("set_key")
-               .agg(F.count("*").alias("shared"), F.collect_set("region").alias("regions"))
-               .join(distinct, "set_key").where(F.col("shared") / F.col("copies") >= shared_at_least(F.col("size")))
-               .select("set_key", "node", "size", F.explode("regions").alias("region")))
-    members = _useful_regions(materialize(_by_size(members), "region_members"))
+    shared = (joined.join(regions, "shingle").groupBy("set_key", "region").agg(F.count("*").alias("rows"))
+              .join(distinct, "set_key")
+              .select("set_key", "node", "size", "region", (F.col("rows") / F.col("copies")).alias("shared")))
+    members = _first_regions(_by_size(materialize(shared, "shared_regions")))
+    members = materialize(_useful_regions(materialize(members, "first_regions")), "region_members")
 
     # The text with the smallest id stands for its set; of rows with that id, the right one.
-    texts = python_stage(rows.join(members.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi"),
+    # The ids are written first, so that Spark knows their size and picks the join by it.
+    nodes = materialize(members.select("node").distinct(), "region_documents")
+    texts = python_stage(rows.join(nodes, F.col("doc_id") == F.col("node"), "left_semi"),
                          _keyed_texts, "set_key LONG, text STRING").dropDuplicates(["set_key"])
     cells = F.ceil(F.col("documents") / CELL_DOCUMENTS).cast("int")
     placed = members.withColumn("cells", cells).withColumn("cell", F.pmod(F.xxhash64("set_key"), F.col("cells")).cast("int"))
@@ -201,7 +203,20 @@ def _by_size(members: DataFrame) -> DataFrame:
     by a quarter at most. Each document joins its own band and, as a guest, the next one."""
     band = F.floor(F.log("size") / math.log(BAND_RATIO)).cast("int")
     return (members.withColumn("guest", F.explode(F.array(F.lit(0), F.lit(1))))
-            .select("set_key", "node", "guest", F.xxhash64("region", band + F.col("guest")).alias("region")))
+            .select("set_key", "node", "size", "shared", "guest",
+                    F.xxhash64("region", band + F.col("guest")).alias("region")))
+
+
+def _first_regions(members: DataFrame) -> DataFrame:
+    """Leave out the last regions of each document, in the order of their hashes, as long as
+    these hold fewer shingles than it shares with any similar document. Two similar documents
+    then still meet in the first region they have in common. Regions where it is alone, or
+    where all are guests, do not count."""
+    crowded = (members.groupBy("region").agg(F.count("*").alias("documents"), F.min("guest").alias("guest"))
+               .where("documents > 1 AND guest = 0").select("region"))
+    onwards = Window.partitionBy("set_key", "guest").orderBy(F.desc("region"))
+    return (members.join(crowded, "region").withColumn("rest", F.sum("shared").over(onwards))
+            .where(F.col("rest") >= shared_at_least(F.col("size"))).select("set_key", "node", "guest", "region"))
 
 
 def _useful_regions(members: DataFrame) -> DataFrame:
