@@ -36,10 +36,6 @@ OFFICIAL_SITE_OF_CARRIER = {
 }
 
 
-def lit_str(s: str) -> Column:
-    return F.lit(s)
-
-
 # Unicode white space (the White_Space property): ASCII blanks, next line, no-break
 # space, ogham space mark, the general-punctuation spaces, separators and ideographic
 # space.

@@ -262,6 +262,11 @@ def extract_carrier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract_carrier_labels(page_manifest(spark, data_dir, "Renfe"))
 
 
+def carrier_label_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier labels of all sites with their recoded names and counts."""
+    return pages.carrier_label_catalog(page_manifest(spark, data_dir), read_table(spark, data_dir, "carrier_logos"))
+
+
 def dedup_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """First copy and copy count of repeated reseller cards per page."""
     return pages.dedup_journeys(page_manifest(spark, data_dir, "Trainline"))
@@ -330,6 +335,13 @@ def calendar_mismatch_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.calendar_mismatch_searches(read_table(spark, data_dir, "search_log"))
 
 
+def search_capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from search start to page capture per site and day."""
+    return searches.search_capture_latency(
+        read_table(spark, data_dir, "search_log"),
+        read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "captured_at"]))
+
+
 def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages landed on a later day than captured."""
     return searches.late_landings(read_table(spark, data_dir, "page_snapshots",

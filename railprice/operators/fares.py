@@ -38,14 +38,6 @@ def keyed_journeys(fares: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
-def union_fares(*frames: DataFrame) -> DataFrame:
-    """Concatenate fare tables by column name, keeping repeats."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def conform(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The 11 fare columns in table order with their types, plus ``extra``."""
     from railprice.schema import FARE_SCHEMA
@@ -78,4 +70,4 @@ def with_group_median(hist: DataFrame, keys: list[str], value: str, weight: str,
 
 
 __all__ = ["FARE_COLUMNS", "lead_days", "priced", "exact_mean", "with_carrier_key",
-           "keyed_journeys", "union_fares", "conform", "with_group_median"]
+           "keyed_journeys", "conform", "with_group_median"]

@@ -324,6 +324,20 @@ def extract_carrier_labels(manifest: DataFrame) -> DataFrame:
             .withColumn("label_pos", F.col("label_pos").cast("int")))
 
 
+def carrier_label_catalog(manifest: DataFrame, carrier_logos: DataFrame) -> DataFrame:
+    """Every carrier label that the sites print, its recoded name and how often it occurs:
+    labels of reseller cards, and logos of captured and rendered Renfe pages. A label that
+    keeps its name on the reseller's site may be missing from the recode table."""
+    site = F.col("scrapping_web")
+    labels = (F.when(site == "Trainline", F.transform("site_cards", lambda c: T.utrim(c["carrier_text"])))
+              .when(site == "Renfe", _logo_labels(F.col("labels"))))
+    logos = carrier_logos.select(F.lit("Renfe").alias("scrapping_web"), T.logo_carrier(F.col("alt")).alias("label"))
+    counted = (manifest.select("scrapping_web", F.explode(labels).alias("label")).unionByName(logos)
+               .where(F.col("label") != "").groupBy("scrapping_web", "label").agg(F.count(F.lit(1)).alias("n")))
+    name = F.when(site == "Trainline", T.recode_reseller_carrier(F.col("label"))).otherwise(F.col("label"))
+    return counted.select("scrapping_web", "label", name.alias("train_company"), "n")
+
+
 def dedup_journeys(manifest: DataFrame) -> DataFrame:
     """Per reseller page and card identity: first position and number of copies."""
     cards = page_cards(manifest.where(F.col("scrapping_web") == "Trainline"))

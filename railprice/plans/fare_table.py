@@ -12,8 +12,6 @@ from railprice.plans.lead_time import price_stats
 from railprice.schema import FARE_COLUMNS, OBSERVATION_KEY, PRICE_TYPE, ROUTE
 from railprice.sources import fare_store
 
-OBSERVATION_BUCKETS = 64
-
 
 def tag_sources(log_fares: DataFrame, page_fares: DataFrame, rendered_fares: DataFrame) -> DataFrame:
     """All fare rows with their ``source`` (``log``, ``page`` or ``rendered``), repeats kept."""
@@ -53,9 +51,9 @@ def log_capture_reconcile(log_fares: DataFrame, page_fares: DataFrame) -> DataFr
             .withColumn("diff", (F.col("log_price") - F.col("page_price")).cast("decimal(11,2)")))
 
 
-def _observation_bucket(buckets: int):
-    key = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in OBSERVATION_KEY]
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+def _capture_day():
+    """Days since 1970 of the capture, -1 if unknown: a partition value that is never NULL."""
+    return F.coalesce(F.unix_date("scrapping_date"), F.lit(-1))
 
 
 def lowest_per_observation(fares: DataFrame) -> DataFrame:
@@ -68,20 +66,16 @@ def lowest_per_observation(fares: DataFrame) -> DataFrame:
             .select("_row.*"))
 
 
-def upsert_fare_observations(spark: SparkSession, incoming: DataFrame, root: str,
-                             buckets: int = OBSERVATION_BUCKETS) -> None:
+def upsert_fare_observations(spark: SparkSession, incoming: DataFrame, root: str) -> None:
     """Merge ``incoming`` fares into the observation table at ``root``.
 
-    The table is partitioned by a hash bucket of the observation key. A merge reads
-    only the buckets the incoming rows touch, keeps the lowest-priced row per key,
-    stages the result and overwrites exactly those buckets; untouched buckets are
-    never rewritten. Merging the same rows again leaves the table unchanged."""
-    new = lowest_per_observation(incoming).withColumn("obs_bucket", _observation_bucket(buckets))
-
-    def reduce(df: DataFrame) -> DataFrame:
-        return (lowest_per_observation(df.drop("obs_bucket"))
-                .withColumn("obs_bucket", _observation_bucket(buckets)))
-    fare_store.merge_into_partitions(spark, root, new, "obs_bucket", reduce)
+    The table is partitioned by capture day, which is part of the observation key. A merge
+    reads only the days that the incoming rows hold, keeps the lowest-priced row per key,
+    stages the result and overwrites exactly those days; a new day's captures leave all
+    other days as they are. Merging the same rows again leaves the table unchanged."""
+    def lowest(df: DataFrame) -> DataFrame:
+        return lowest_per_observation(df).withColumn("capture_day", _capture_day())
+    fare_store.merge_into_partitions(spark, root, lowest(incoming), "capture_day", lowest)
 
 
 def read_observations(spark: SparkSession, root: str) -> DataFrame:

@@ -159,6 +159,18 @@ def _page_meta(page_snapshots: DataFrame) -> DataFrame:
     return page_snapshots.select("snapshot_id", "search_id", "file_path", "captured_at", "landed_at").distinct()
 
 
+def search_capture_latency(search_log: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Median and longest time from a search's start to its page capture, in seconds, per
+    site and capture day. Each page counts once; searches without a start are left out."""
+    seconds = F.expr("CAST(CAST(captured_at - started_at AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")
+    return (snapshots.select("snapshot_id", "search_id", "captured_at").dropDuplicates(["snapshot_id"])
+            .join(search_log.select("search_id", "scrapping_web", "scrapping_date", "started_at"), "search_id")
+            .withColumn("seconds", seconds).where(F.col("seconds").isNotNull())
+            .groupBy("scrapping_web", "scrapping_date")
+            .agg(F.count(F.lit(1)).alias("pages"), F.median("seconds").alias("median_seconds"),
+                 F.max("seconds").alias("max_seconds")))
+
+
 def late_landings(page_snapshots: DataFrame) -> DataFrame:
     """Pages that reached the landing area on a later day than their capture."""
     meta = _page_meta(page_snapshots)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,13 +78,6 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= limit else df
 
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder (no-op for remote URIs, which writers create)."""
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
-
-
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan with fewer splits than the cluster has cores over the cores, so
     per-row work runs in parallel. With ``keys`` (unique per row) rows are hashed on

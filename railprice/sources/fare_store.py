@@ -6,6 +6,7 @@ HDFS or an object store mounted by the cluster.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,6 @@ from pyspark.sql import types as T
 
 from railprice.schema import FARE_COLUMNS, FARE_SCHEMA
 
-CURRENT_POINTER = "_CURRENT"
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -23,47 +22,31 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file by writing a sibling and renaming it over the target."""
-    fs, target, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, in place of an earlier one."""
+    fs, target, _ = _fs(spark, path)
+    out = fs.create(target, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        # Hadoop's rename does not overwrite; the pointer file is replaced in two
-        # steps, and readers fall back to the newest version folder meanwhile.
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, target, jvm = _fs(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
 
 
 def write_versioned_table(df: DataFrame, root: str, partition_by: list[str]) -> str:
-    """Write ``df`` as a new version under ``root`` and switch the current pointer to
-    it once the write has committed. Readers see the old or the new table, never a
-    half-written one."""
-    version = f"v{uuid.uuid4().hex}"
+    """Write ``df`` as a new version under ``root``. Versions are named by time, and Spark
+    marks one as complete when its write has committed. That marker is the switch: readers
+    see the old or the new table, never a half-written one."""
+    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root}/{version}")
-    write_text_atomically(df.sparkSession, f"{root}/{CURRENT_POINTER}", version)
     return version
 
 
 def read_versioned_table(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of a table written by ``write_versioned_table``."""
-    version = read_text(spark, f"{root}/{CURRENT_POINTER}")
-    if version is None:
-        raise FileNotFoundError(f"no current version under {root}")
-    return spark.read.parquet(f"{root}/{version}")
+    """The newest complete version of a table written by ``write_versioned_table``."""
+    fs, folder, jvm = _fs(spark, root)
+    found = [s.getPath().toString() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    complete = [v for v in found if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{v}/_SUCCESS"))]
+    if not complete:
+        raise FileNotFoundError(f"no complete version under {root}")
+    return spark.read.parquet(max(complete))
 
 
 def append_fares(fares: DataFrame, folder: str) -> None:
@@ -149,17 +132,17 @@ def merge_into_partitions(spark: SparkSession, root: str, incoming: DataFrame, p
                           reduce_fn) -> None:
     """Merge ``incoming`` rows into a table partitioned by ``part_col``.
 
-    Only partitions that the incoming rows touch are read; ``reduce_fn`` merges them
-    with the incoming rows; the result is staged under ``root`` and then overwrites
-    exactly those partitions. Untouched partitions are not rewritten."""
+    The incoming rows are written first, so their plan runs once. Only partitions that
+    they touch are read; ``reduce_fn`` merges both, and the result, staged beside
+    ``root``, overwrites exactly those partitions. Untouched partitions are not rewritten."""
+    stage = f"{root}_staging/{new_run_id()}"
+    incoming.write.mode("errorifexists").parquet(f"{stage}/incoming")
+    incoming = spark.read.parquet(f"{stage}/incoming")
     if has_partitions(spark, root, part_col):
         touched = incoming.select(part_col).distinct()
         current = spark.read.parquet(root).join(touched, part_col, "left_semi")
-        merged = reduce_fn(current.unionByName(incoming, allowMissingColumns=True))
-    else:
-        merged = reduce_fn(incoming)
-    stage = f"{root}_staging/{new_run_id()}"
-    merged.write.mode("errorifexists").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite")
+        incoming = current.unionByName(incoming, allowMissingColumns=True)
+    reduce_fn(incoming).write.mode("errorifexists").parquet(f"{stage}/merged")
+    (spark.read.parquet(f"{stage}/merged").hint("rebalance", part_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(root))
     remove_path(spark, stage)

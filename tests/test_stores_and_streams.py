@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from railprice.plans import fare_table
+from railprice.operators import pages as page_rules
+from railprice.plans import fare_table, searches
 from railprice.schema import FARE_COLUMNS, FARE_LOG_HEADER, FARE_SCHEMA
 from railprice.sources import fare_store
 from railprice.streaming import logs as log_streams
@@ -49,21 +51,31 @@ def test_upsert_keeps_lowest_and_is_idempotent(spark, scratch_dir):
     assert rows["09:00"]["price"] is None
 
 
-def test_upsert_keeps_rows_of_touched_buckets(spark, scratch_dir):
-    # One bucket: the second merge touches the bucket holding the first merge's rows,
-    # which must survive although the second batch does not repeat them.
-    root = os.path.join(scratch_dir, "obs_one_bucket")
-    fare_table.upsert_fare_observations(spark, fares(spark, [fare("08:00", "30.00")]), root, buckets=1)
-    fare_table.upsert_fare_observations(spark, fares(spark, [fare("09:00", "20.00")]), root, buckets=1)
-    rows = {r["departure_time"]: r["price"] for r in fare_table.read_observations(spark, root).collect()}
-    assert rows == {"08:00": Decimal("30.00"), "09:00": Decimal("20.00")}
+def test_upsert_rewrites_only_the_capture_days_it_brings(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "obs_days")
+    later = DAY + dt.timedelta(1)
 
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")}
 
-def test_versioned_table_switches_atomically(spark, scratch_dir):
+    fare_table.upsert_fare_observations(spark, fares(spark, [fare("08:00", "30.00"), fare("08:00", "31.00", day=later)]), root)
+    before = files()
+    fare_table.upsert_fare_observations(spark, fares(spark, [fare("09:00", "20.00", day=later)]), root)
+    kept = before & files()
+    assert len(before) == 2 and len(kept) == 1
+    rows = {(r["scrapping_date"], r["departure_time"]): r["price"] for r in fare_table.read_observations(spark, root).collect()}
+    assert rows == {(DAY, "08:00"): Decimal("30.00"), (later, "08:00"): Decimal("31.00"), (later, "09:00"): Decimal("20.00")}
+
+
+def test_readers_keep_the_old_table_until_the_new_one_is_complete(spark, scratch_dir):
     root = os.path.join(scratch_dir, "table")
     a = fares(spark, [fare("08:00", "1.00")]).withColumn("source", F.lit("log"))
-    fare_table.build_fare_table(spark, a, root)
     b = fares(spark, [fare("08:00", "1.00"), fare("09:00", None)]).withColumn("source", F.lit("page"))
+    assert fare_table.build_fare_table(spark, a, root).count() == 1
+    # A newer version whose write has not committed yet.
+    (b.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .partitionBy("scrapping_web").parquet(os.path.join(root, f"v{time.time_ns():020d}-unfinished")))
+    assert fare_store.read_versioned_table(spark, root).count() == 1
     back = fare_table.build_fare_table(spark, b, root)
     assert back.count() == 2 and back.where(F.col("price").isNull()).count() == 1
 
@@ -145,3 +157,24 @@ def test_page_stream_counts_a_redelivered_page_once(spark, scratch_dir):
     out = page_streams.read_ingested_fares(spark, table).collect()
     assert len(out) == 1 and out[0]["price"] == Decimal("37.00")
     assert set(FARE_COLUMNS) <= set(out[0].asDict())
+
+
+def test_capture_latency_counts_each_page_once(spark):
+    start = dt.datetime(2025, 3, 1, 8)
+    log = spark.createDataFrame([(1, "Renfe", DAY, start), (2, "Renfe", DAY, None), (3, "Ouigo", DAY, start)],
+                                "search_id LONG, scrapping_web STRING, scrapping_date DATE, started_at TIMESTAMP")
+    pages = [(1, 1, 10.5), (1, 1, 10.5), (2, 1, 20), (3, 2, 5), (4, 3, -1), (5, 9, 1), (6, None, 1)]
+    landed = spark.createDataFrame([(i, s, start + dt.timedelta(seconds=x)) for i, s, x in pages],
+                                   "snapshot_id LONG, search_id LONG, captured_at TIMESTAMP")
+    rows = {tuple(r) for r in searches.search_capture_latency(log, landed).collect()}
+    assert rows == {("Renfe", DAY, 2, 15.25, 20.0), ("Ouigo", DAY, 1, -1.0, -1.0)}
+
+
+def test_carrier_catalog_shows_unknown_labels(spark):
+    cards = [{"carrier_text": c} for c in ("Renfe Ave", " Renfe Ave", "Renfe AVE", "", None)]
+    manifest = spark.createDataFrame(
+        [("Trainline", cards, []), ("Renfe", [], ["Imagen de Tren. Tipo de tren AVE"]), ("Ouigo", cards, [])],
+        "scrapping_web STRING, site_cards ARRAY<STRUCT<carrier_text: STRING>>, labels ARRAY<STRING>")
+    logos = spark.createDataFrame([("Imagen de Tren. Tipo de tren AVE ",), (None,)], "alt STRING")
+    rows = {tuple(r) for r in page_rules.carrier_label_catalog(manifest, logos).collect()}
+    assert rows == {("Trainline", "Renfe Ave", "AVE", 2), ("Trainline", "Renfe AVE", "Renfe AVE", 1), ("Renfe", "AVE", "AVE", 2)}
