@@ -156,8 +156,20 @@ class SmallWorld:
         return [self.order[r] for r in results]
 
 
+def _join(above: np.ndarray, members: np.ndarray) -> None:
+    """Put ``members`` and all that are joined with them under their smallest one."""
+    tops = members
+    while (above[tops] != tops).any():
+        tops = above[tops]
+    above[tops] = above[members] = tops.min()
+
+
 def _links(least: float):
-    """Search one block of queries in one shard; both come as one row."""
+    """Search one block of queries in one shard; both come as one row.
+
+    Each vector with a link gives one row: the smallest vector that the links found here
+    join it to, and how many links its own search found.
+    """
     def find(table: pa.Table) -> pa.Table:
         row = table.to_pylist()[0]
         ids, query_ids = (np.array(row[k], dtype=np.int64) for k in ("ids", "query_ids"))
@@ -165,14 +177,18 @@ def _links(least: float):
         shard, queries = (np.array(row[k], dtype=np.float64) for k in ("vectors", "queries"))
         shard, queries = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (shard, queries))
         graph = SmallWorld(shard.astype(np.float32))
-        out = {"a": [], "b": [], "links": []}
+        nodes, place = np.unique(np.concatenate((ids, query_ids)), return_inverse=True)
+        above, links = np.arange(len(nodes)), np.zeros(len(nodes), dtype=np.int64)
         for i, near in enumerate(graph.above(queries.astype(np.float32), least - 1e-4)):
             near = near[(shard[near] @ queries[i] >= least) & (ids[near] != query_ids[i])]
             if len(near):
-                out["a"].append(query_ids[i])
-                out["b"].append(ids[near].min())
-                out["links"].append(copies[near].sum())
-        return pa.table({k: pa.array(v, pa.int64()) for k, v in out.items()})
+                query = place[len(ids) + i]
+                links[query] += copies[near].sum()
+                _join(above, np.append(place[near], query))
+        while (above[above] != above).any():
+            above = above[above]
+        linked = np.bincount(above)[above] > 1
+        return pa.table({"a": nodes[linked], "b": nodes[above[linked]], "links": links[linked]})
     return find
 
 

@@ -119,6 +119,13 @@ def test_similar_vectors_equal_brute_force(spark):
     expected = {i: (int(n.sum()) - 1, int(g)) for i, (n, g) in enumerate(zip(near, group))}
     found = sum(got[i][0] for i in expected) / sum(n for n, _ in expected.values())
     assert 0.98 <= found <= 1 and all(got[i] == (0, i) for i in range(481, 485))
+    assert {i: got[i][1] for i in expected} == {i: g for i, (_, g) in expected.items()}
+
+
+def test_vectors_in_a_chain_are_one_group(spark):
+    chain = [(i, [float(np.cos(np.radians(d))), float(np.sin(np.radians(d)))], 0) for i, d in ((1, 0), (5, 20), (6, 40), (2, 60))]
+    got = vectors.similar_vectors(spark.createDataFrame(chain, "vec_id LONG, embedding ARRAY<DOUBLE>, label INT")).collect()
+    assert {tuple(r) for r in got} == {(1, 1, 1, True), (5, 2, 1, False), (6, 2, 1, False), (2, 1, 1, False)}
 
 
 def test_shards_keep_equal_texts_together(docs, none):
