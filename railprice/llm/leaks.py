@@ -1,24 +1,24 @@
 """Finding benchmark items, also edited ones, inside training documents.
 
-Short word runs of the items are looked up in every document. The runs that are rarest in
-the corpus join documents to items; Smith-Waterman alignment of the surrounding words then
-scores how much of the item the document holds.
+Short word runs of the items are looked up in every document. Any shared run joins a
+document to an item, whatever other documents hold; Smith-Waterman alignment of the
+surrounding words then scores how much of the item the document holds.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railprice.llm.common import python_stage
 from railprice.llm.words import LOWER, mix, signed, unsigned, utf8, window_hashes, word_hashes
 from railprice.session import materialize
 
-RUN_WORDS = 4
-# Of this many neighbouring runs of an item, the rarest joins.
-STRETCH = 4
+# With every fourth word replaced, a copy still scores over a half and has runs of three.
+RUN_WORDS = 3
+SHORTEST_ITEM = 4
 FILTER_BITS = 23
 MISMATCH = GAP = 1.0
 CELLS_AT_ONCE = 2_000_000
@@ -131,22 +131,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
 
     The score is the alignment score over the item's words: 1 for a full copy. Words are
     compared without regard to the case of A-Z. Items under four words are too short to
-    prove a leak and are not searched; null and empty texts match nothing. Of repeated rows,
-    or several places in a document, the best score counts once. Documents without an id
-    cannot be reported and are left out.
+    prove a leak and are not searched, nor are copies without three neighbouring words of
+    the item; null and empty texts match nothing. Of repeated rows, or several places in a
+    document, the best score counts once. Documents without an id cannot be reported and are
+    left out.
     """
     items = python_stage(benchmark.select(F.col("item_id").cast("long"), "text"), _item_rows,
                          "item_id LONG, item_words BINARY, n_words INT, runs ARRAY<LONG>")
-    items = materialize(items.where(F.size("runs") > 0), "benchmark_items")
+    items = materialize(items.where(F.col("n_words") >= SHORTEST_ITEM), "benchmark_items")
     margin = items.agg(F.max("n_words")).first()[0] or 0
     regions = materialize(_regions(docs.where("doc_id IS NOT NULL"), _run_filter(items), margin), "leak_regions")
     found = regions.select("doc_id", "start", F.explode("runs").alias("run"))
-    # How many documents hold each run decides which runs of an item may join.
-    counts = found.groupBy("run").agg(F.count("*").alias("documents"))
-    stretch = Window.partitionBy("item_id", F.floor(F.col("place") / STRETCH)).orderBy("documents", "place")
-    seeds = (items.select("item_id", F.posexplode("runs").alias("place", "run")).join(counts, "run")
-             .withColumn("rank", F.row_number().over(stretch)).where("rank = 1").select("item_id", "run"))
-    pairs = found.join(seeds, "run").select("doc_id", "start", "item_id").distinct()
+    runs = items.select("item_id", F.explode("runs").alias("run"))
+    pairs = found.join(runs, "run").select("doc_id", "start", "item_id").distinct()
     pairs = (pairs.join(regions.drop("runs").distinct(), ["doc_id", "start"])
              .join(items.select("item_id", "item_words"), "item_id")
              .select("doc_id", "item_id", "start", "item_words", "words"))

@@ -167,6 +167,13 @@ def test_leaks_are_found_when_edited(spark, none):
     assert leaks.find_leaks(none, benchmark).count() == 0
 
 
+def test_exact_copies_do_not_hide_edited_ones(spark):
+    item = [f"q{i}" for i in range(28)]
+    made = [(step, " ".join("changed" if i % step == step - 1 else w for i, w in enumerate(item))) for step in (99, 7, 4)]
+    tables = spark.createDataFrame(made, "doc_id LONG, text STRING"), spark.createDataFrame([(1, " ".join(item))], "item_id LONG, text STRING")
+    assert {r["doc_id"]: r["score"] for r in leaks.find_leaks(*tables).collect()} == {99: 1, 7: 21 / 28, 4: pytest.approx(15 / 28)}
+
+
 def test_classifiers_on_held_out_rows(spark, none):
     pick = random.Random(5)
     tongues = {"aa": ["bal", "ord", "mik", "sol"], "bb": ["tre", "quo", "xin", "zap"]}
