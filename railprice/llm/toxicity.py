@@ -87,15 +87,17 @@ class ToxicityModel:
 
 
 def train_toxicity_model(labelled: DataFrame, unlabelled: DataFrame) -> ToxicityModel | None:
-    """Fit on samples of ``labelled`` (``text``, ``toxic``) and ``unlabelled`` (``text``).
+    """Fit on samples of ``labelled`` (``text``, ``text_hash``, ``toxic``) and ``unlabelled``
+    (``text``). Labelled texts bring their ``xxhash64``, so counting them moves no texts.
 
-    The share of toxic rows among the labelled ones is the class prior; harmless labels are
-    used for nothing else. The samples are chosen by a hash of the text and bounded by
-    POSITIVE_TEXTS and UNLABELLED_TEXTS on average; only their words reach the driver.
-    None if no toxic text is known.
+    Every text counts once, however many copies it has. The share of toxic texts among the
+    labelled ones is the class prior; harmless labels are used for nothing else. The samples
+    are chosen by a hash of the text and bounded by POSITIVE_TEXTS and UNLABELLED_TEXTS on
+    average; only their words reach the driver. None if no toxic text is known.
     """
-    counts = labelled.where("toxic IS NOT NULL").agg(F.count("*"), F.sum("toxic")).first()
-    if not counts[1]:
+    labelled, unlabelled = labelled.where("text IS NOT NULL AND toxic IS NOT NULL"), unlabelled.where("text IS NOT NULL")
+    known, toxic = labelled.agg(F.count_distinct("text_hash"), F.count_distinct(F.when(F.col("toxic") == 1, F.col("text_hash")))).first()
+    if not toxic:
         return None
     place = F.pmod(F.xxhash64(F.lit(1), "text"), F.lit(1 << 30)) / (1 << 30)
 
@@ -105,15 +107,15 @@ def train_toxicity_model(labelled: DataFrame, unlabelled: DataFrame) -> Toxicity
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int64()))], names=["words"])
 
     def sample(rows: DataFrame, share: float) -> list[np.ndarray]:
-        chosen = rows.where("text IS NOT NULL").select("text").where(place < share)
+        chosen = rows.select("text").where(place < share).distinct()
         found = python_stage(chosen, words, "words ARRAY<LONG>").toPandas()["words"]
         return [np.asarray(w, dtype=np.int64) for w in sorted(found, key=lambda w: tuple(w[:8]))]
 
-    positive = sample(labelled.where("toxic = 1"), POSITIVE_TEXTS / counts[1])
-    others = sample(unlabelled, UNLABELLED_TEXTS / max(1, unlabelled.count()))
+    positive = sample(labelled.where("toxic = 1"), POSITIVE_TEXTS / toxic)
+    others = sample(unlabelled, UNLABELLED_TEXTS / max(1, unlabelled.agg(F.count_distinct(F.xxhash64("text"))).first()[0]))
     if not positive or not others:
         return None
-    return ToxicityModel(positive, others, min(0.9, counts[1] / counts[0]))
+    return ToxicityModel(positive, others, min(0.9, toxic / known))
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, unlabelled: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -138,7 +140,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, unlabelled: DataFrame,
 
 def toxicity_of_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Toxicity scores, learned from about two thirds of the documents."""
-    training = docs.where(~held_out(3, 1)).select("doc_id", "text")
-    labelled = training.join(labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic")
+    training = docs.where(~held_out(3, 1)).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    labelled = training.join(labels.select("doc_id", "toxic"), "doc_id").select("text", "text_hash", "toxic")
     scored = score_toxicity(docs, labelled, training.select("text"))
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", "predicted")

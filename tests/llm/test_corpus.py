@@ -187,3 +187,10 @@ def test_classifiers_on_held_out_rows(spark, none):
     scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity_of_documents(table, labels).collect()}
     assert min(scores[i] for i in range(0, 300, 5)) > max(scores[i] for i in range(300) if i % 5)
     assert toxicity.toxicity_of_documents(none, labels).count() == 0
+
+
+def test_copies_do_not_fill_the_toxicity_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "ToxicityModel", lambda positive, unlabelled, prior: (len(positive), len(unlabelled), prior))
+    labelled = spark.createDataFrame([("awful", 1)] * 50 + [(f"fine {i}", 0) for i in range(3)], "text STRING, toxic INT").selectExpr("*", "xxhash64(text) AS text_hash")
+    unlabelled = spark.createDataFrame([("copied",)] * 300 + [(f"own {i}",) for i in range(20)], "text STRING")
+    assert toxicity.train_toxicity_model(labelled, unlabelled) == (1, 21, 0.25)
