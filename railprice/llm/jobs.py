@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railprice.llm import jaccard, language, leaks, lines, mixing, repeats, shards, tokens, toxicity, vectors
+from railprice.llm import (jaccard, language, leaks, licenses, lines, mixing, repeats, search, shards, tokens,
+                           toxicity, vectors, whitening)
 from railprice.llm.common import documents
 
 
@@ -65,3 +66,18 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document."""
     return toxicity.toxicity_of_documents(documents(spark, data_dir), _table(spark, data_dir, "labels"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to look through by hand."""
+    return search.rank_documents(documents(spark, data_dir), _table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest components of every embedding, each with variance 1."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licenses every document names or quotes."""
+    return licenses.find_licenses(documents(spark, data_dir))

@@ -15,6 +15,8 @@ BASE = 0x9E3779B97F4A7C15 | 1
 _MODULUS = 1 << 64
 SEPARATORS = np.zeros(256, dtype=bool)
 SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
+# Splits at every ASCII character that is no letter or digit.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers: dict[str, np.ndarray] = {}
 
 
