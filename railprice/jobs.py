@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railprice.operators import pages, rendered
-from railprice.plans import (channels, comparisons, fare_table, lead_time, models, rollups, searches,
-                             timetable, trajectory)
-from railprice.session import fresh_dir
+from railprice.plans import (channels, comparisons, fare_table, lead_time, log_repair, models, rollups,
+                             searches, timetable, trajectory)
+from railprice.session import fresh_dir, materialize
 from railprice.schema import FARE_COLUMNS
 from railprice.sources import fare_logs, fare_store
 from railprice.sources.tables import read_table
@@ -48,6 +48,33 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_logs.quarantine_reason_counts(log_lines(spark, data_dir))
 
 
+def repair_fare_history(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Log fares with lost carriers, prices and durations restored, written as a fare table
+    (under the shared folder by default) and read back."""
+    root = table_root or fresh_dir(spark, "repaired_fares")
+    captured = page_fares(spark, data_dir).select(*FARE_COLUMNS).unionByName(
+        rendered_fares(spark, data_dir).select(*FARE_COLUMNS))
+    repaired = log_repair.repair_fare_history(log_fares(spark, data_dir), captured)
+    fare_store.write_versioned_table(repaired, root, ["scrapping_web"])
+    return fare_store.read_versioned_table(spark, root).select(*repaired.columns)
+
+
+def recover_misheaded_logs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fares of log files with a misordered header. Adds them to the fares under ``root`` (a
+    new folder by default), keeps unread lines in quarantine there, and returns the fares."""
+    root = root or fresh_dir(spark, "recovered_logs")
+    read = materialize(log_repair.read_misheaded_lines(log_lines(spark, data_dir)), "misheaded_lines")
+    run = fare_store.write_run(spark, root, {
+        "fares": read.where("reading IS NOT NULL").drop("reason"),
+        "quarantine": read.where("reading IS NULL").select("log_file", "line_no", "reason")})
+    return fare_store.read_runs(spark, root, "fares", [run]).select(*FARE_COLUMNS, "log_file", "line_no", "reading")
+
+
+def repeated_log_appends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches that were appended to a log more than once."""
+    return log_repair.repeated_log_appends(log_fares(spark, data_dir))
+
+
 # ------------------------------------------------------------------------ lead time
 
 def price_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ header table, which is broadcast when a count proves it small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railprice.functions.text import null_if_missing, utrim
@@ -31,7 +31,7 @@ ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 REASONS = ("bad_header", "empty", "field_count", "bad_value")
 
 
-def _strip_cr(c):
+def strip_cr(c: Column) -> Column:
     return F.regexp_replace(c, r"\r\z", "")
 
 
@@ -40,7 +40,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     expected header."""
     return (lines.where(F.col("line_no") == 1)
             .groupBy("log_file")
-            .agg(F.max(_strip_cr(F.col("line")) == F.lit(FARE_LOG_HEADER)).alias("header_ok")))
+            .agg(F.max(strip_cr(F.col("line")) == F.lit(FARE_LOG_HEADER)).alias("header_ok")))
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _split_lines(lines: DataFrame) -> DataFrame:
     never pushes a filter on generator output below the generator, so rules and
     downstream filters that read the fields run after this step, on fields computed
     once per line, instead of each re-splitting the line inside the scan."""
-    body = _strip_cr(F.col("line"))
+    body = strip_cr(F.col("line"))
     parts = lines.select("log_file", "line_no", F.split(body, ",", -1).alias("_parts"),
                          (body == "").alias("_empty"), F.col("line").endswith("\r").alias("has_cr"))
     fields = F.struct(
@@ -60,11 +60,9 @@ def _split_lines(lines: DataFrame) -> DataFrame:
     return parts.select("log_file", "line_no", F.inline(F.array(fields)))
 
 
-def _typed_lines(split: DataFrame) -> DataFrame:
-    """The 11 fare columns typed from the split fields, and whether all values pass
+def type_fields(raw: dict) -> tuple[dict, Column]:
+    """The 11 fare columns typed from their trimmed texts, and whether all values pass
     their rules."""
-    raw = {name: F.col(f"_f{i}") for i, name in enumerate(FARE_COLUMNS)}
-
     def optional_ok(name, pattern, typed):
         v = raw[name]
         return v.isNull() | (F.regexp_like(v, F.lit(pattern)) & typed.isNotNull())
@@ -82,8 +80,13 @@ def _typed_lines(split: DataFrame) -> DataFrame:
         & iso_date("departure_date").isNotNull() & iso_date("scrapping_date").isNotNull()
         & F.coalesce(raw["scrapping_web"].isin(*SITES), F.lit(False))
     )
-    typed = {**raw, "duration_min_clean": minutes, "price": price,
-             "departure_date": iso_date("departure_date"), "scrapping_date": iso_date("scrapping_date")}
+    return {**raw, "duration_min_clean": minutes, "price": price,
+            "departure_date": iso_date("departure_date"), "scrapping_date": iso_date("scrapping_date")}, values_ok
+
+
+def _typed_lines(split: DataFrame) -> DataFrame:
+    """Split lines with their fields typed and ``_values_ok``."""
+    typed, values_ok = type_fields({name: F.col(f"_f{i}") for i, name in enumerate(FARE_COLUMNS)})
     return split.select(
         "log_file", "line_no", *[typed[c].alias(c) for c in FARE_COLUMNS],
         "has_cr", "_n_fields", "_empty", values_ok.alias("_values_ok"),
@@ -155,18 +158,12 @@ def quarantine_reason_counts(lines: DataFrame) -> DataFrame:
             .groupBy("log_file", "reason").agg(F.count(F.lit(1)).alias("n")))
 
 
-def write_fare_log_import(classified: DataFrame, fare_table: str, quarantine: str,
-                          mode: str = "overwrite") -> None:
-    """Write accepted rows to a fare table partitioned by site and rejected lines
-    to a quarantine table. The classified lines are persisted so that the two writes
-    share one pass over the input."""
-    classified = classified.persist()
-    try:
-        (accepted_fares(classified).write.mode(mode)
-         .partitionBy("scrapping_web").parquet(fare_table))
-        quarantined_lines(classified).write.mode(mode).parquet(quarantine)
-    finally:
-        classified.unpersist()
+def import_outputs(classified: DataFrame) -> dict[str, DataFrame]:
+    """What an import leaves: ``fares``, ``quarantine`` and accepted and rejected lines per file."""
+    counts = classified.where("line_no > 1").groupBy("log_file").agg(
+        F.count_if(F.col("outcome") == "accepted").alias("accepted"),
+        F.count_if(F.col("outcome") == "rejected").alias("rejected"))
+    return {"fares": accepted_fares(classified), "quarantine": quarantined_lines(classified), "files": counts}
 
 
 # DuckDB statement computing the accepted rows of the fare-log import over a view

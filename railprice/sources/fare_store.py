@@ -49,6 +49,34 @@ def read_versioned_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(max(complete))
 
 
+def write_run(spark: SparkSession, root: str, outputs: dict[str, DataFrame]) -> str:
+    """Write the outputs of one run, by name, so that they become visible together.
+
+    Each one is a table of its own under ``root`` with a partition per run; tables with a
+    site are partitioned by it, too. The run's marker is written last, and readers only see
+    runs that have one, so a failed run shows nothing."""
+    run = f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for name, df in outputs.items():
+        by = [c for c in ("scrapping_web",) if c in df.columns]
+        df.write.mode("errorifexists").partitionBy(*by).parquet(f"{root}/{name}/run={run}")
+    write_text(spark, f"{root}/_runs/{run}", "")
+    return run
+
+
+def complete_runs(spark: SparkSession, root: str) -> list[str]:
+    """The complete runs under ``root``, oldest first."""
+    fs, folder, _ = _fs(spark, f"{root}/_runs")
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def read_runs(spark: SparkSession, root: str, name: str, runs: list[str] | None = None) -> DataFrame:
+    """One output of all complete runs, or of the given ones."""
+    runs = complete_runs(spark, root) if runs is None else runs
+    if not runs:
+        raise FileNotFoundError(f"no complete run under {root}")
+    return spark.read.parquet(f"{root}/{name}").where(F.col("run").isin(runs)).drop("run")
+
+
 def append_fares(fares: DataFrame, folder: str) -> None:
     """Append fare rows to CSV logs, one sub-folder per site.
 
