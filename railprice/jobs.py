@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railprice.operators import pages, rendered
-from railprice.plans import (channels, comparisons, fare_table, lead_time, log_repair, models, rollups,
-                             searches, timetable, trajectory)
+from railprice.plans import (booking, channels, comparisons, fare_table, lead_time, log_repair, models,
+                             rollups, searches, strategy, timetable, trajectory)
 from railprice.session import fresh_dir, materialize
 from railprice.schema import FARE_COLUMNS
 from railprice.sources import fare_logs, fare_store
@@ -164,6 +164,39 @@ def price_volatility_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectory.price_volatility_by_route(log_fares(spark, data_dir))
 
 
+# ---------------------------------------------------------------------- strategy
+
+def carrier_price_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether carriers on a route move their prices together."""
+    return strategy.carrier_price_comovement(log_fares(spark, data_dir))
+
+
+def return_route_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price difference between the two directions of a route."""
+    return strategy.return_route_parity(log_fares(spark, data_dir))
+
+
+def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index per site, free of changes in the mix."""
+    return strategy.like_for_like_price_index(log_fares(spark, data_dir))
+
+
+def cheapest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cheapest trip with one change, beside the direct fare."""
+    return strategy.cheapest_connections(log_fares(spark, data_dir))
+
+
+def booking_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What always booking at the same lead would have cost."""
+    return booking.booking_rule_backtest(log_fares(spark, data_dir))
+
+
+def buy_or_wait_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Chance of a lower price at a later capture, learned from earlier log fares."""
+    return booking.buy_or_wait_model(spark, log_fares(spark, data_dir),
+                                     model_dir or fresh_dir(spark, "buy_or_wait_model"))
+
+
 # --------------------------------------------------------------------- timetable
 
 def timetable_inference(spark: SparkSession, data_dir: str) -> DataFrame:
