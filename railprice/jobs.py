@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railprice.operators import pages, rendered
 from railprice.plans import (booking, channels, comparisons, fare_table, lead_time, log_repair, models,
-                             rollups, searches, strategy, timetable, trajectory)
+                             page_loads, rollups, searches, strategy, timetable, trajectory)
 from railprice.session import fresh_dir, materialize
 from railprice.schema import FARE_COLUMNS
 from railprice.sources import fare_logs, fare_store
@@ -33,9 +33,17 @@ def log_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- fare-log import
 
-def import_fare_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and type the legacy fare logs (accepted rows)."""
-    return log_fares(spark, data_dir)
+def import_fare_logs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Validate and type the legacy fare logs. Writes the accepted rows as a fare table under
+    ``root`` (a new folder by default), with the quarantined lines and the counts per file
+    beside it, and returns the fares."""
+    root = root or fresh_dir(spark, "log_import")
+    classified = fare_logs.classify_log_lines(log_lines(spark, data_dir)).persist()
+    try:
+        run = fare_store.write_run(spark, root, fare_logs.import_outputs(classified))
+    finally:
+        classified.unpersist()
+    return fare_store.read_runs(spark, root, "fares", [run])
 
 
 def log_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +63,8 @@ def repair_fare_history(spark: SparkSession, data_dir: str, table_root: str | No
     captured = page_fares(spark, data_dir).select(*FARE_COLUMNS).unionByName(
         rendered_fares(spark, data_dir).select(*FARE_COLUMNS))
     repaired = log_repair.repair_fare_history(log_fares(spark, data_dir), captured)
-    fare_store.write_versioned_table(repaired, root, ["scrapping_web"])
-    return fare_store.read_versioned_table(spark, root).select(*repaired.columns)
+    run = fare_store.write_run(spark, root, {"fares": repaired})
+    return fare_store.read_runs(spark, root, "fares", [run])
 
 
 def recover_misheaded_logs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -67,7 +75,7 @@ def recover_misheaded_logs(spark: SparkSession, data_dir: str, root: str | None
     run = fare_store.write_run(spark, root, {
         "fares": read.where("reading IS NOT NULL").drop("reason"),
         "quarantine": read.where("reading IS NULL").select("log_file", "line_no", "reason")})
-    return fare_store.read_runs(spark, root, "fares", [run]).select(*FARE_COLUMNS, "log_file", "line_no", "reading")
+    return fare_store.read_runs(spark, root, "fares", [run])
 
 
 def repeated_log_appends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,11 +281,11 @@ def channel_only_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_manifest(spark: SparkSession, data_dir: str, site: str | None = None) -> DataFrame:
     """Captured pages parsed once, deduplicated and joined to their ok searches. With
-    ``site``, pages whose landing path names another site are not parsed."""
-    snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "file_path", "html"])
-    if site:
-        snapshots = pages.pages_of_site(snapshots, site)
+    ``site``, only pages of its searches are parsed."""
+    snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "html"])
     searches = read_table(spark, data_dir, "search_log")
+    if site:
+        snapshots = pages.pages_of_site(snapshots, searches, site)
     return pages.page_manifest(pages.parse_pages(snapshots), searches)
 
 
@@ -292,9 +300,20 @@ def price_by_capture_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.price_by_capture_hour(page_fares(spark, data_dir), snapshots)
 
 
-def load_page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fares of all captured pages of the three sites."""
-    return page_fares(spark, data_dir)
+def load_page_fares(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Add the fares of all captured pages to the table under ``root`` (a new folder by
+    default), with an account of every page beside them, and return the table."""
+    root = root or fresh_dir(spark, "page_fares")
+    page_loads.load_pages(spark, read_table(spark, data_dir, "page_snapshots"), read_table(spark, data_dir, "search_log"), root)
+    return fare_store.read_runs(spark, root, "fares")
+
+
+def load_pages_with_ledger(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Add the fares of all captured pages to the table under ``root`` (a new folder by
+    default) and return its ledger of landing days."""
+    root = root or fresh_dir(spark, "page_fares")
+    page_loads.load_pages(spark, read_table(spark, data_dir, "page_snapshots"), read_table(spark, data_dir, "search_log"), root)
+    return page_loads.read_ledger(spark, root)
 
 
 def ouigo_page_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,6 +448,15 @@ def route_site_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                         page.unionByName(rend))
 
 
+def scrape_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches without fares and fares with missing fields, per site and capture day."""
+    page = pages.load_page_fares(page_manifest(spark, data_dir), ("search_id",))
+    captured = read_table(spark, data_dir, "page_snapshots", ["search_id"]).unionByName(
+        read_table(spark, data_dir, "rendered_cards", ["search_id"]))
+    fares = page.unionByName(rendered_fares(spark, data_dir).select(*page.columns))
+    return searches.scrape_health_by_day(read_table(spark, data_dir, "search_log"), captured, fares)
+
+
 def search_yield_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards and fares per parsed page, per site and route."""
     snapshots = read_table(spark, data_dir, "page_snapshots", ["snapshot_id", "search_id", "html"])
@@ -467,9 +495,16 @@ def lead_time_report_all_sources(spark: SparkSession, data_dir: str) -> DataFram
 
 def build_fare_table(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Rebuild the fare table from every source into ``table_root`` (a new folder
-    under the shared folder by default) and return it as read back."""
+    under the shared folder by default), keep rejected log lines in quarantine beside it, and
+    return it as read back."""
     root = table_root or fresh_dir(spark, "fare_table")
-    return fare_table.build_fare_table(spark, all_source_fares(spark, data_dir), root)
+    classified = fare_logs.classify_log_lines(log_lines(spark, data_dir)).persist()
+    try:
+        fares = fare_table.tag_sources(fare_logs.accepted_fares(classified), page_fares(spark, data_dir),
+                                       rendered_fares(spark, data_dir))
+        return fare_table.build_fare_table(spark, fares, root, fare_logs.quarantined_lines(classified))
+    finally:
+        classified.unpersist()
 
 
 # ------------------------------------------------------------------- fare stores

@@ -6,8 +6,8 @@ Plan, per page:
    step) and returns one row per page with its cards as an array of structs and its
    logo labels. The HTML never leaves this narrow stage: later steps shuffle only the
    small parsed rows.
-2. ``page_manifest``: the page rows are deduplicated by ``snapshot_id`` and joined to
-   the ``ok`` searches, which give site, dates and the requested stations.
+2. ``page_manifest``: the page rows are joined to the ``ok`` searches, which give site,
+   dates and the requested stations, and deduplicated by ``snapshot_id``.
 3. Page-local rules stay on the page row as array expressions, without a shuffle:
    the cards of the page's own site are selected, the reseller's repeated cards keep
    only their first copy, and operator logos are paired with cards by position when
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from railprice.functions import text as T
 from railprice.operators.fares import conform
-from railprice.schema import PRICE_TYPE, SITES
-from railprice.session import spread
+from railprice.schema import PRICE_TYPE
+from railprice.session import BROADCAST_ROW_LIMIT, spread
 
 CARD_STRUCT = pa.struct([
     ("site", pa.string()), ("card_id", pa.string()), ("card_text", pa.string()),
@@ -112,14 +112,6 @@ def parse_pages(pages: DataFrame, keep_missing: bool = False) -> DataFrame:
     return spread(pages).mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
-def pages_of_site(snapshots: DataFrame, site: str) -> DataFrame:
-    """Pages that may be from ``site``: their landing path (``landing/<site>/...``) names it,
-    or no known site. The search of a page decides in the end."""
-    named = F.lower(F.get(F.split("file_path", "/"), 1))
-    others = [s.lower() for s in SITES if s != site]
-    return snapshots.where(F.coalesce(~named.isin(others), F.lit(True)))
-
-
 def ok_searches(search_log: DataFrame) -> DataFrame:
     """Successful searches with trimmed requested stations."""
     return (search_log.where(F.col("status") == "ok")
@@ -129,11 +121,21 @@ def ok_searches(search_log: DataFrame) -> DataFrame:
                     "scrapping_date", "lead_days", "departure_date"))
 
 
+def pages_of_site(snapshots: DataFrame, search_log: DataFrame, site: str) -> DataFrame:
+    """Pages whose search was run on ``site``, so that no others are parsed. With too many
+    searches to broadcast, all pages stay: HTML is not shuffled to find a few."""
+    searches = ok_searches(search_log).where(F.col("scrapping_web") == site).select("search_id")
+    if searches.limit(BROADCAST_ROW_LIMIT + 1).count() > BROADCAST_ROW_LIMIT:
+        return snapshots
+    return snapshots.join(F.broadcast(searches), "search_id", "left_semi")
+
+
 def page_manifest(parsed: DataFrame, search_log: DataFrame) -> DataFrame:
     """Parsed pages, each once, with their search's parameters; the cards are
-    narrowed to the search's own site."""
-    pages = parsed.dropDuplicates(["snapshot_id"])
-    joined = pages.join(ok_searches(search_log), "search_id")
+    narrowed to the search's own site. Pages are deduplicated within their search, so both
+    steps share one shuffle. On a stream, this is the state that remembers every page."""
+    joined = (parsed.join(ok_searches(search_log), "search_id")
+              .dropDuplicates(["search_id", "snapshot_id"]))
     site_cards = F.filter("cards", lambda c: c["site"] == F.col("scrapping_web"))
     return joined.withColumn("site_cards", site_cards)
 
@@ -357,21 +359,25 @@ def audit_carrier_counts(manifest: DataFrame) -> DataFrame:
 
 
 def page_parse_audit(snapshots: DataFrame, search_log: DataFrame) -> DataFrame:
-    """Per distinct page: why it did or did not yield fares, with card and fare counts
+    """Per distinct page: why it did or did not yield fares (see ``audit_parsed_pages``).
+    Pages without HTML go through the parse as empty rows."""
+    return audit_parsed_pages(parse_pages(snapshots, keep_missing=True), search_log)
+
+
+def audit_parsed_pages(parsed: DataFrame, search_log: DataFrame) -> DataFrame:
+    """Per distinct parsed page: why it did or did not yield fares, with card and fare counts
     (and the page's ``search_id``).
 
-    One scan and one parse: pages without HTML go through the parse as empty rows,
-    the search is attached with a left join, and fare rows are counted from an outer
+    The search is attached with a left join, and fare rows are counted from an outer
     explode, so a page without fare cards keeps its row. Deduplication shuffles by
     ``snapshot_id``; the per-page count reuses that partitioning.
     """
-    parsed = parse_pages(snapshots, keep_missing=True).dropDuplicates(["snapshot_id"])
     searches = search_log.select(
         "search_id", "scrapping_web", (F.col("status") == "ok").alias("_ok"),
         T.utrim(F.col("origin")).alias("origin"), T.utrim(F.col("destination")).alias("destination"),
         "scrapping_date", "lead_days", "departure_date")
     site_cards = F.filter("cards", lambda c: c["site"] == F.col("scrapping_web"))
-    joined = (parsed.join(searches, "search_id", "left")
+    joined = (parsed.dropDuplicates(["snapshot_id"]).join(searches, "search_id", "left")
               .withColumn("site_cards", site_cards)
               .withColumn("_cards", F.size("site_cards").cast("bigint")))
     rows = page_fare_rows(joined, ("snapshot_id", "card_pos", "search_id", "has_html", "_ok", "_cards"),

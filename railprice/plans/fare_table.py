@@ -20,11 +20,18 @@ def tag_sources(log_fares: DataFrame, page_fares: DataFrame, rendered_fares: Dat
             .unionByName(conform(rendered_fares, [F.lit("rendered").alias("source")])))
 
 
-def build_fare_table(spark: SparkSession, all_fares: DataFrame, root: str) -> DataFrame:
-    """Write the full fare table as a new version partitioned by site, switch readers
-    to it atomically, and return the table as read back."""
-    fare_store.write_versioned_table(all_fares, root, ["scrapping_web"])
-    return fare_store.read_versioned_table(spark, root).select(*FARE_COLUMNS, "source")
+def build_fare_table(spark: SparkSession, all_fares: DataFrame, root: str,
+                     quarantine: DataFrame | None = None) -> DataFrame:
+    """Write the full fare table, partitioned by site, and the ``quarantine`` of log lines
+    beside it. Readers switch to both at once. Returns the table as read back."""
+    outputs = {"fares": all_fares} | ({} if quarantine is None else {"quarantine": quarantine})
+    fare_store.write_run(spark, root, outputs)
+    return read_fare_table(spark, root)
+
+
+def read_fare_table(spark: SparkSession, root: str, name: str = "fares") -> DataFrame:
+    """The newest complete fare table under ``root``, or its ``quarantine``."""
+    return fare_store.read_runs(spark, root, name, fare_store.complete_runs(spark, root)[-1:])
 
 
 def lead_time_report(all_fares: DataFrame) -> DataFrame:

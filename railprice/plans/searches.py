@@ -285,3 +285,21 @@ def unpriced_share_by_lead(page_fares: DataFrame) -> DataFrame:
             .groupBy("scrapping_web", "lead_days")
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("price").isNull()).alias("unpriced"))
             .withColumn("share", F.col("unpriced") / F.col("n")))
+
+
+def scrape_health_by_day(search_log: DataFrame, captured_ids: DataFrame, fares_by_search: DataFrame) -> DataFrame:
+    """Per site and capture day: captured searches, those without any fare, and how many fares
+    lack each field. A site that changes its pages shows as a sudden rise.
+
+    ``captured_ids`` has the ``search_id`` of every page or rendered card, and
+    ``fares_by_search`` the fares taken from them."""
+    fields = {"no_departure": "departure_time", "no_arrival": "arrival_time", "no_duration": "duration_min_clean",
+              "no_price": "price", "no_carrier": "train_company"}
+    per_search = fares_by_search.groupBy("search_id").agg(
+        F.count("*").alias("fares"), *[F.count_if(F.col(c).isNull()).alias(name) for name, c in fields.items()])
+    counts = ["fares", *fields]
+    return (search_log.where("status = 'ok'").select("search_id", "scrapping_web", "scrapping_date")
+            .join(captured_ids.select("search_id").distinct(), "search_id", "left_semi")
+            .join(per_search, "search_id", "left").groupBy("scrapping_web", "scrapping_date")
+            .agg(F.count("*").alias("captured"), F.count_if(F.col("fares").isNull()).alias("without_fares"),
+                 *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts]))

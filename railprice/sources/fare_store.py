@@ -6,6 +6,7 @@ HDFS or an object store mounted by the cluster.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -30,36 +31,34 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
-def write_versioned_table(df: DataFrame, root: str, partition_by: list[str]) -> str:
-    """Write ``df`` as a new version under ``root``. Versions are named by time, and Spark
-    marks one as complete when its write has committed. That marker is the switch: readers
-    see the old or the new table, never a half-written one."""
-    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root}/{version}")
-    return version
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, source, jvm = _fs(spark, path)
+    stream = fs.open(source)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
-def read_versioned_table(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete version of a table written by ``write_versioned_table``."""
-    fs, folder, jvm = _fs(spark, root)
-    found = [s.getPath().toString() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    complete = [v for v in found if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{v}/_SUCCESS"))]
-    if not complete:
-        raise FileNotFoundError(f"no complete version under {root}")
-    return spark.read.parquet(max(complete))
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark names the files below it."""
+    fs, p, _ = _fs(spark, path)
+    return fs.makeQualified(p).toString()
 
 
-def write_run(spark: SparkSession, root: str, outputs: dict[str, DataFrame]) -> str:
+def write_run(spark: SparkSession, root: str, outputs: dict[str, DataFrame],
+              partition_by: dict[str, list[str]] | None = None) -> str:
     """Write the outputs of one run, by name, so that they become visible together.
 
-    Each one is a table of its own under ``root`` with a partition per run; tables with a
-    site are partitioned by it, too. The run's marker is written last, and readers only see
-    runs that have one, so a failed run shows nothing."""
+    Each one is a table of its own under ``root`` with a partition per run; ``fares`` are
+    partitioned by site, too, and others as ``partition_by`` says. The run's marker, with the
+    schemas, is written last. Readers only see runs that have one, so a failed run shows nothing."""
     run = f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    by = {"fares": ["scrapping_web"]} | (partition_by or {})
     for name, df in outputs.items():
-        by = [c for c in ("scrapping_web",) if c in df.columns]
-        df.write.mode("errorifexists").partitionBy(*by).parquet(f"{root}/{name}/run={run}")
-    write_text(spark, f"{root}/_runs/{run}", "")
+        df.write.mode("errorifexists").partitionBy(*by.get(name, [])).parquet(f"{root}/{name}/run={run}")
+    schemas = {name: df.schema.jsonValue() for name, df in outputs.items()}
+    write_text(spark, f"{root}/_runs/{run}", json.dumps(schemas))
     return run
 
 
@@ -74,7 +73,9 @@ def read_runs(spark: SparkSession, root: str, name: str, runs: list[str] | None
     runs = complete_runs(spark, root) if runs is None else runs
     if not runs:
         raise FileNotFoundError(f"no complete run under {root}")
-    return spark.read.parquet(f"{root}/{name}").where(F.col("run").isin(runs)).drop("run")
+    schema = T.StructType.fromJson(json.loads(read_text(spark, f"{root}/_runs/{runs[-1]}"))[name])
+    return (spark.read.schema(schema).parquet(f"{root}/{name}").where(F.col("run").isin(runs))
+            .select(*schema.names))
 
 
 def append_fares(fares: DataFrame, folder: str) -> None:

@@ -3,17 +3,17 @@
 Captured pages land as Parquet files in a landing folder. Three streams read them:
 
 - ``start_page_ingest`` extracts fares micro-batch by micro-batch and writes them
-  with an idempotent sink: every batch replaces its own ``batch_id`` partition, and a
-  ledger of committed snapshots keeps a page delivered again from adding rows twice.
-  The reseller's first-copy rule is a window in batch form; here it runs per page on
-  the page's card array, so no streaming window is needed.
+  with an idempotent sink: every batch replaces its own ``batch_id`` partition. The pages
+  seen are kept in the stream's state, so a page delivered again adds nothing, and a batch
+  costs the same however many came before.
 - ``start_daily_min_board`` keeps the lowest captured price per route, site and
   capture day as a streaming aggregation.
 - ``start_capture_lag_monitor`` counts landed pages, late pages and the longest
   capture-to-landing lag per landing day and site.
 
-Checkpoints make every stream restartable: after a stop, the next run resumes from
-the last committed offsets and state.
+State lives in RocksDB on the executors' disks and is saved with the checkpoint, so it may
+outgrow their memory. Checkpoints make every stream restartable: after a stop, the next run
+resumes from the last committed offsets and state.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ PAGE_SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
     T.StructField("html", T.StringType()),
 ])
-LEDGER_SCHEMA = T.StructType([T.StructField("snapshot_id", T.LongType())])
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def page_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,31 +45,25 @@ def page_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
 
 
 def _start(stream: DataFrame, checkpoint: str, sink, output_mode: str = "append") -> StreamingQuery:
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-# ------------------------------------------------------------------------ ingest
+def _batch_sink(folder: str):
+    def sink(df: DataFrame, batch_id: int) -> None:
+        fare_store.write_batch(df, folder, batch_id)
+    return sink
 
-def ingest_page_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str,
-                      search_log: DataFrame) -> None:
-    """Extract and commit the fares of one micro-batch of landed pages."""
-    manifest = pages.page_manifest(pages.parse_pages(batch), search_log)
-    committed = fare_store.read_batches(spark, f"{table}/_pages", LEDGER_SCHEMA, before=batch_id)
-    manifest = manifest.join(committed, "snapshot_id", "left_anti").persist()
-    try:
-        fare_store.write_batch(pages.load_page_fares(manifest), f"{table}/fares", batch_id)
-        fare_store.write_batch(manifest.select("snapshot_id"), f"{table}/_pages", batch_id)
-    finally:
-        manifest.unpersist()
 
+# ------------------------------------------------------------------------ ingest
 
 def start_page_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                       search_log: DataFrame, files_per_batch: int | None = None) -> StreamingQuery:
     """Process every page not yet processed and add its fares to ``table``."""
-    return _start(page_stream(spark, landing, files_per_batch), checkpoint,
-                  lambda df, bid: ingest_page_batch(spark, df, bid, table, search_log))
+    manifest = pages.page_manifest(pages.parse_pages(page_stream(spark, landing, files_per_batch)), search_log)
+    return _start(pages.load_page_fares(manifest), checkpoint, _batch_sink(f"{table}/fares"))
 
 
 def read_ingested_fares(spark: SparkSession, table: str) -> DataFrame:
@@ -78,18 +72,6 @@ def read_ingested_fares(spark: SparkSession, table: str) -> DataFrame:
 
 # ------------------------------------------------------------ streaming boards
 
-def _deduplicated(stream: DataFrame) -> DataFrame:
-    """Pages once per snapshot. Every snapshot id is remembered, so a page counts
-    however late it lands, and a copy never counts twice."""
-    return stream.dropDuplicates(["snapshot_id"])
-
-
-def _board_sink(board: str):
-    def sink(df: DataFrame, batch_id: int) -> None:
-        fare_store.write_batch(df, board, batch_id)
-    return sink
-
-
 def read_board(spark: SparkSession, board: str) -> DataFrame:
     """The latest full board written by a complete-mode stream."""
     last = fare_store.list_batch_ids(spark, board)[-1]
@@ -101,7 +83,7 @@ def daily_min_prices(stream: DataFrame, search_log: DataFrame) -> DataFrame:
 
     A group is one route on one site on one day, so its set of page ids is a
     handful of searches and stays small in state."""
-    manifest = pages.page_manifest(pages.parse_pages(_deduplicated(stream)), search_log)
+    manifest = pages.page_manifest(pages.parse_pages(stream), search_log)
     fares = pages.load_page_fares(manifest).where(F.col("price").isNotNull())
     return (fares.groupBy("departure_station", "arrival_station", "scrapping_web", "scrapping_date")
             .agg(F.min("price").alias("min_price"), F.count(F.lit(1)).alias("fares"),
@@ -113,22 +95,24 @@ def daily_min_prices(stream: DataFrame, search_log: DataFrame) -> DataFrame:
 def start_daily_min_board(spark: SparkSession, landing: str, board: str, checkpoint: str,
                           search_log: DataFrame, files_per_batch: int | None = None) -> StreamingQuery:
     return _start(daily_min_prices(page_stream(spark, landing, files_per_batch), search_log),
-                  checkpoint, _board_sink(board), "complete")
+                  checkpoint, _batch_sink(board), "complete")
 
 
 def capture_lag(stream: DataFrame) -> DataFrame:
     """Per landing day and site (second segment of the landing path): pages, pages
-    landed on a later day than captured, and the longest lag in whole minutes."""
-    df = _deduplicated(stream.select("snapshot_id", "file_path", "captured_at", "landed_at"))
+    landed on a later day than captured, and the longest lag in whole minutes.
+
+    A page counts once on each day it lands. A group is one site's day, so its set of page
+    ids stays small in state."""
     lag = F.expr("(unix_micros(landed_at) - unix_micros(captured_at)) div 60000000")
-    return (df.groupBy(F.to_date("landed_at").alias("landing_day"),
-                       F.get(F.split("file_path", "/"), 1).alias("site"))
-            .agg(F.count(F.lit(1)).alias("pages"),
-                 F.count_if(F.to_date("landed_at") > F.to_date("captured_at")).alias("late"),
+    late = F.when(F.to_date("landed_at") > F.to_date("captured_at"), F.col("snapshot_id"))
+    return (stream.groupBy(F.to_date("landed_at").alias("landing_day"), F.get(F.split("file_path", "/"), 1).alias("site"))
+            .agg(F.size(F.collect_set("snapshot_id")).cast("bigint").alias("pages"),
+                 F.size(F.collect_set(late)).cast("bigint").alias("late"),
                  F.max(lag).cast("bigint").alias("max_lag_minutes")))
 
 
 def start_capture_lag_monitor(spark: SparkSession, landing: str, board: str, checkpoint: str,
                               files_per_batch: int | None = None) -> StreamingQuery:
     return _start(capture_lag(page_stream(spark, landing, files_per_batch)), checkpoint,
-                  _board_sink(board), "complete")
+                  _batch_sink(board), "complete")

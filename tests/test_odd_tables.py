@@ -25,6 +25,9 @@ BATCH_JOBS = [
     "late_landings", "duplicate_snapshots", "resolve_stations", "route_site_coverage",
     "search_yield_by_site", "unpriced_share_by_lead", "channel_gap_from_captures",
     "log_capture_reconcile", "lead_time_report_all_sources", "price_by_capture_hour",
+    "repair_fare_history", "recover_misheaded_logs", "repeated_log_appends", "carrier_price_comovement",
+    "return_route_parity", "like_for_like_price_index", "cheapest_connections", "booking_rule_backtest",
+    "buy_or_wait_model", "scrape_health_by_day", "load_pages_with_ledger", "build_fare_table",
 ]
 
 

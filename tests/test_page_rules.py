@@ -135,7 +135,8 @@ def test_audit_fare_counts_match_page_fares(spark, sf01):
     assert counted == per_page
 
 
-def test_pages_of_other_sites_are_left_out_before_the_parse(spark):
-    paths = [("landing/renfe/a.html",), ("landing/ouigo/b.html",), ("landing/elsewhere/c.html",), (None,), ("d.html",)]
-    kept = pages.pages_of_site(spark.createDataFrame(paths, "file_path STRING"), "Renfe")
-    assert {r[0] for r in kept.collect()} == {"landing/renfe/a.html", "landing/elsewhere/c.html", None, "d.html"}
+def test_only_pages_of_the_site_are_parsed(spark):
+    """The search decides, whatever folder a page was filed in."""
+    snapshots = spark.createDataFrame([(1, 5, "x"), (2, 6, "x"), (3, 7, "x"), (4, None, "x")], PAGE_SCHEMA)
+    log = spark.createDataFrame([(i, site, "A", "B", DAY, 1, DAY, "ok") for i, site in ((5, "Renfe"), (6, "Ouigo"), (7, "Renfe"))], SEARCH_SCHEMA)
+    assert {r["snapshot_id"] for r in pages.pages_of_site(snapshots, log, "Renfe").collect()} == {1, 3}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railprice.operators import pages as page_rules
-from railprice.plans import fare_table, searches
+from railprice.plans import fare_table, page_loads, searches
 from railprice.schema import FARE_COLUMNS, FARE_LOG_HEADER, FARE_SCHEMA
 from railprice.sources import fare_store
 from railprice.streaming import logs as log_streams
@@ -72,10 +72,9 @@ def test_readers_keep_the_old_table_until_the_new_one_is_complete(spark, scratch
     a = fares(spark, [fare("08:00", "1.00")]).withColumn("source", F.lit("log"))
     b = fares(spark, [fare("08:00", "1.00"), fare("09:00", None)]).withColumn("source", F.lit("page"))
     assert fare_table.build_fare_table(spark, a, root).count() == 1
-    # A newer version whose write has not committed yet.
-    (b.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-     .partitionBy("scrapping_web").parquet(os.path.join(root, f"v{time.time_ns():020d}-unfinished")))
-    assert fare_store.read_versioned_table(spark, root).count() == 1
+    # A newer run whose other outputs have not been written yet.
+    b.write.partitionBy("scrapping_web").parquet(os.path.join(root, "fares", f"run=r{time.time_ns():020d}-unfinished"))
+    assert fare_table.read_fare_table(spark, root).count() == 1
     back = fare_table.build_fare_table(spark, b, root)
     assert back.count() == 2 and back.where(F.col("price").isNull()).count() == 1
 
@@ -134,29 +133,89 @@ def test_log_stream_waits_for_headers_and_survives_restart(spark, scratch_dir):
     assert [r["reason"] for r in log_streams.read_quarantine(spark, out).collect()] == ["field_count"]
 
 
-def test_page_stream_counts_a_redelivered_page_once(spark, scratch_dir):
-    page = ('<div role="button" data-testid="e2e_journey-results_journeys_journey-item-0"><span>'
-            "<div>08:10</div><div>Madrid - Norte</div><div>10:45</div><div>Barcelona - Sants</div>"
-            "<div>37€</div><div>2h35</div></span></div>")
-    searches = spark.createDataFrame(
+PAGE = ('<div role="button" data-testid="e2e_journey-results_journeys_journey-item-0"><span>'
+        "<div>08:10</div><div>Madrid - Norte</div><div>10:45</div><div>Barcelona - Sants</div>"
+        "<div>37€</div><div>2h35</div></span></div>")
+
+
+def ouigo_search(spark):
+    return spark.createDataFrame(
         [(1, "Ouigo", "Madrid", "Barcelona", DAY, 1, DAY + dt.timedelta(1), "ok")],
         "search_id BIGINT, scrapping_web STRING, origin STRING, destination STRING, "
         "scrapping_date DATE, lead_days INT, departure_date DATE, status STRING")
-    landed = dt.datetime(2025, 3, 1, 12)
-    row = [(5, 1, "landing/ouigo/5.html", landed, landed, page)]
-    df = spark.createDataFrame(row, page_streams.PAGE_SNAPSHOT_SCHEMA)
-    landing, table, cp = (os.path.join(scratch_dir, x) for x in ("landing", "table", "cp"))
-    _land(df, landing, "1")
-    q = page_streams.start_page_ingest(spark, landing, table, cp, searches)
-    q.awaitTermination()
-    q.stop()
-    _land(df, landing, "2")
-    q = page_streams.start_page_ingest(spark, landing, table, cp, searches)
-    q.awaitTermination()
-    q.stop()
-    out = page_streams.read_ingested_fares(spark, table).collect()
+
+
+def test_page_streams_count_a_redelivered_page_once(spark, scratch_dir):
+    """The page first lands without its HTML, then twice with it, on three days."""
+    landing = os.path.join(scratch_dir, "landing")
+    streams = {"ingest": page_streams.start_page_ingest, "board": page_streams.start_daily_min_board}
+    for day, html in enumerate([None, PAGE, PAGE]):
+        landed = dt.datetime(2025, 3, 1 + day, 12)
+        _land(spark.createDataFrame([(5, 1, "landing/ouigo/5.html", dt.datetime(2025, 3, 1, 11), landed, html)],
+                                    page_streams.PAGE_SNAPSHOT_SCHEMA), landing, str(day))
+        for name, start in streams.items():
+            out, cp = (os.path.join(scratch_dir, f"{name}_{x}") for x in ("out", "cp"))
+            start(spark, landing, out, cp, ouigo_search(spark)).awaitTermination()
+    out = page_streams.read_ingested_fares(spark, os.path.join(scratch_dir, "ingest_out")).collect()
     assert len(out) == 1 and out[0]["price"] == Decimal("37.00")
     assert set(FARE_COLUMNS) <= set(out[0].asDict())
+    board = page_streams.read_board(spark, os.path.join(scratch_dir, "board_out")).collect()
+    assert [(r["min_price"], r["fares"], r["pages"]) for r in board] == [(Decimal("37.00"), 1, 1)]
+    lags = page_streams.capture_lag(spark.read.schema(page_streams.PAGE_SNAPSHOT_SCHEMA).parquet(landing)).collect()
+    assert sorted((r["landing_day"].day, r["pages"], r["late"], r["max_lag_minutes"]) for r in lags) == [
+        (1, 1, 0, 60), (2, 1, 1, 1500), (3, 1, 1, 2940)]
+
+
+def test_page_loads_keep_a_ledger_and_add_nothing_twice(spark, scratch_dir):
+    day = [dt.datetime(2025, 3, d, 12) for d in (1, 2, 3)]
+    rows = [(1, 1, "a", day[0], day[0], PAGE), (2, 1, "b", day[0], day[1], PAGE), (2, 1, "b", day[0], day[1], PAGE),
+            (3, None, "c", day[1], day[1], PAGE), (4, 1, "d", day[2], day[2], "<p>no cards"), (5, 1, "e", day[2], day[2], None)]
+    table = spark.createDataFrame(rows, page_streams.PAGE_SNAPSHOT_SCHEMA)
+    ledger = [(1, 1, 0, 1, 0, 1), (2, 2, 1, 1, 1, 2), (3, 2, 2, 0, 0, 2)]
+    by_days = [[table], [table.where(F.to_date("landed_at") == d.date()) for d in day], [table.where("snapshot_id != 2"), table, table]]
+    for i, loads in enumerate(by_days):
+        root = os.path.join(scratch_dir, str(i))
+        for part in loads:
+            page_loads.load_pages(spark, part, ouigo_search(spark), root)
+        got = page_loads.read_ledger(spark, root).orderBy("landing_day").collect()
+        assert [(r["landing_day"].day, *tuple(r)[1:]) for r in got] == ledger
+        assert sorted(r["snapshot_id"] for r in fare_store.read_runs(spark, root, "fares").collect()) == [1, 2]
+        rejected = {r["snapshot_id"]: r["reason"] for r in fare_store.read_runs(spark, root, "rejected").collect()}
+        assert rejected == {3: "orphan", 4: "no_cards", 5: "no_html"}
+
+
+def test_a_failed_run_shows_none_of_its_outputs(spark, scratch_dir):
+    good = fares(spark, [fare("08:00", "1.00")])
+    fare_store.write_run(spark, scratch_dir, {"fares": good, "notes": good.limit(0)})
+    with pytest.raises(Exception, match="broken"):
+        fare_store.write_run(spark, scratch_dir, {"fares": good, "notes": good.select(F.raise_error(F.lit("broken")).alias("x"))})
+    assert fare_store.read_runs(spark, scratch_dir, "fares").count() == 1
+    assert fare_store.read_runs(spark, scratch_dir, "notes").count() == 0
+
+
+def test_pages_are_read_from_files(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "saved pages")
+    os.makedirs(os.path.join(folder, "ouigo"))
+    for name in ("ouigo/a b.html", "unlisted.html"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as out:
+            out.write(PAGE.replace("<span>", "<span>\r\n"))
+    manifest = spark.createDataFrame([("ouigo/a b.html", 7, 1), ("gone.html", 8, 1)], "file_path STRING, snapshot_id LONG, search_id LONG")
+    root = os.path.join(scratch_dir, "table")
+    page_loads.load_page_files(spark, folder, manifest, ouigo_search(spark), root)
+    found = {name: fare_store.read_runs(spark, root, name).collect() for name in ("fares", "unlisted_files", "missing_files")}
+    assert [(r["snapshot_id"], r["price"]) for r in found["fares"]] == [(7, Decimal("37.00"))]
+    assert [r["file_path"] for r in found["unlisted_files"]] == ["unlisted.html"]
+    assert [r["file_path"] for r in found["missing_files"]] == ["gone.html"]
+
+
+def test_health_shows_days_without_any_fare(spark):
+    log = spark.createDataFrame([(i, "Renfe", DAY + dt.timedelta(i // 3), "failed" if i == 5 else "ok") for i in range(7)],
+                                "search_id LONG, scrapping_web STRING, scrapping_date DATE, status STRING")
+    captured = spark.createDataFrame([(i,) for i in (0, 0, 1, 3, 5, 6, 99, None)], "search_id LONG")
+    found = spark.createDataFrame([(0, "08:00", None, 5, None, "AVE"), (0, None, "09:00", None, None, None)],
+                                  "search_id LONG, departure_time STRING, arrival_time STRING, duration_min_clean INT, price INT, train_company STRING")
+    rows = {r["scrapping_date"]: tuple(r)[2:] for r in searches.scrape_health_by_day(log, captured, found).collect()}
+    assert rows == {DAY: (2, 1, 2, 1, 1, 1, 2, 1), DAY + dt.timedelta(1): (1, 1) + (0,) * 6, DAY + dt.timedelta(2): (1, 1) + (0,) * 6}
 
 
 def test_capture_latency_counts_each_page_once(spark):
