@@ -27,6 +27,8 @@ BATCH_TEXTS = 256
 TRAINING_TEXTS = 1000
 RIDGE = 1e-2
 SHARPNESS = 6.0
+# A text's language is unclear if the best one has less than so many times an even share.
+UNCLEAR = 1.5
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
@@ -81,7 +83,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel | None:
     their n-gram sets, 1 KB each, reach the driver.
     """
     labelled = docs.where("lang IS NOT NULL AND length(text) > 0").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
+    counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.create_map([F.lit(x) for lang, n in counts.items() for x in (lang, TRAINING_TEXTS / n)])
@@ -134,14 +137,23 @@ def predict_language(docs: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, whose text has a language. Without anything to learn
-    from, no row has."""
+    """The rows of ``docs``, all columns, whose text is in one of the languages of ``training``.
+
+    Rejected are null texts, texts without a letter, and those for which no language stands
+    out: the best score stays under ``UNCLEAR`` times an even share. Without anything to learn
+    from, or with a single language, all texts with letters stay."""
     model = docs.sparkSession.sparkContext.broadcast(train_language_model(training))
 
     def keep(batches):
         for batch in batches:
-            languages, _ = _predictions(model.value, batch.column("text").to_pylist())
-            yield batch.filter(pa.array([language != UNKNOWN for language in languages], pa.bool_()))
+            texts = batch.column("text").to_pylist()
+            if model.value is None or len(model.value.languages) == 1:
+                kept = [bool(t and LETTER.search(t)) for t in texts]
+            else:
+                languages, scores = _predictions(model.value, texts)
+                clear = scores >= UNCLEAR / len(model.value.languages)
+                kept = [language != UNKNOWN and bool(c) for language, c in zip(languages, clear)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return python_stage(docs, keep, docs.schema)
 

@@ -1,8 +1,10 @@
 """Finding benchmark items, also edited ones, inside training documents.
 
-Short word runs of the items are looked up in every document. Any shared run joins a
-document to an item, whatever other documents hold; Smith-Waterman alignment of the
-surrounding words then scores how much of the item the document holds.
+Short word runs of the items are looked up in every document. Two things join a document to
+an item: a shared run that few documents hold, or two shared runs that stand close together.
+The second way finds copies made of everyday phrases, whatever other documents hold, and a
+phrase such as "one of the" alone joins nothing. Smith-Waterman alignment of the surrounding
+words then scores how much of the item the document holds.
 """
 
 from __future__ import annotations
@@ -13,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railprice.llm.common import python_stage
-from railprice.llm.words import LOWER, mix, signed, unsigned, utf8, window_hashes, word_hashes
+from railprice.llm.words import LOWER, mix, sequence_hash, signed, unsigned, utf8, window_hashes, word_hashes
 from railprice.session import materialize
 
 # With every fourth word replaced, a copy still scores over a half and has runs of three.
 RUN_WORDS = 3
-SHORTEST_ITEM = 4
+# Two runs count as one seed if they start at most this many words apart.
+REACH = 8
+# A run is rare if at most one in so many documents holds it, or so few documents do.
+RARE_SHARE, RARE_DOCUMENTS = 10_000, 20
 FILTER_BITS = 23
 MISMATCH = GAP = 1.0
 CELLS_AT_ONCE = 2_000_000
@@ -29,15 +34,29 @@ def _filter_places(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs >> shift, mix(runs ^ np.uint64(0x5BD1E995)) >> shift
 
 
+def _runs(words: np.ndarray) -> np.ndarray:
+    """A hash for each run of words; a text with fewer words is one run."""
+    return np.array([sequence_hash(words)]) if 0 < len(words) < RUN_WORDS else window_hashes(words, RUN_WORDS)
+
+
+def close_pairs(runs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A hash for every two runs that start at most REACH words apart, in text order."""
+    pairs = [mix(runs[:-step] ^ mix(runs[step:] + np.uint64(1)))[places[step:] - places[:-step] <= REACH]
+             for step in range(1, min(REACH + 1, len(runs)))]
+    return np.unique(np.concatenate(pairs)) if pairs else runs[:0]
+
+
 def _item_rows(batches):
-    """``item_id``, word hashes and run hashes of each item."""
+    """``item_id``, word hashes, runs and close pairs of runs of each item."""
     for batch in batches:
         words = [word_hashes(raw, letters=LOWER) for raw in utf8(batch.column("text"))]
+        runs = [_runs(w) for w in words]
         yield pa.RecordBatch.from_arrays([
             batch.column("item_id"), pa.array([signed(w).tobytes() for w in words], pa.binary()),
             pa.array([len(w) for w in words], pa.int32()),
-            pa.array([signed(window_hashes(w, RUN_WORDS)) for w in words], pa.list_(pa.int64()))],
-            names=["item_id", "item_words", "n_words", "runs"])
+            pa.array([np.unique(signed(r)) for r in runs], pa.list_(pa.int64())),
+            pa.array([signed(close_pairs(r, np.arange(len(r)))) for r in runs], pa.list_(pa.int64()))],
+            names=["item_id", "item_words", "n_words", "runs", "pairs"])
 
 
 def _run_filter(items: DataFrame) -> np.ndarray:
@@ -64,10 +83,10 @@ def _regions(docs: DataFrame, table: np.ndarray, margin: int) -> DataFrame:
 
     def cut(batches):
         for batch in batches:
-            rows = {"doc_id": [], "start": [], "runs": [], "words": []}
+            rows = {"doc_id": [], "start": [], "runs": [], "pairs": [], "words": []}
             for doc_id, raw in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
                 words = word_hashes(raw, letters=LOWER)
-                runs = window_hashes(words, RUN_WORDS)
+                runs = _runs(words)
                 first, second = _filter_places(runs)
                 hits = np.flatnonzero(shared.value[first] & shared.value[second])
                 for group in np.split(hits, np.flatnonzero(np.diff(hits) > margin) + 1) if len(hits) else ():
@@ -75,13 +94,15 @@ def _regions(docs: DataFrame, table: np.ndarray, margin: int) -> DataFrame:
                     rows["doc_id"].append(doc_id)
                     rows["start"].append(int(start))
                     rows["runs"].append(np.unique(signed(runs[group])))
+                    rows["pairs"].append(signed(close_pairs(runs[group], group)))
                     rows["words"].append(signed(words[start:group[-1] + RUN_WORDS + margin]).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows["doc_id"], pa.int64()), pa.array(rows["start"], pa.int32()),
-                 pa.array(rows["runs"], pa.list_(pa.int64())), pa.array(rows["words"], pa.binary())],
+                 pa.array(rows["runs"], pa.list_(pa.int64())), pa.array(rows["pairs"], pa.list_(pa.int64())),
+                 pa.array(rows["words"], pa.binary())],
                 names=list(rows))
 
-    schema = "doc_id LONG, start INT, runs ARRAY<LONG>, words BINARY"
+    schema = "doc_id LONG, start INT, runs ARRAY<LONG>, pairs ARRAY<LONG>, words BINARY"
     return python_stage(docs.select(F.col("doc_id").cast("long"), "text"), cut, schema)
 
 
@@ -126,25 +147,37 @@ def _score(batches):
             names=["doc_id", "item_id", "score", "end_word"])
 
 
+def seeded_pairs(regions: DataFrame, items: DataFrame, documents: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``item_id`` for every region and item that share a seed: a rare
+    run or a close pair of runs. A run is half of a very short item, so there any will do."""
+    found = regions.select("doc_id", "start", F.explode("runs").alias("seed"))
+    limit = max(RARE_DOCUMENTS, documents // RARE_SHARE)
+    holding = found.groupBy("seed").agg(F.count("*").alias("regions"))
+    rare = (items.select("item_id", "n_words", F.explode("runs").alias("seed")).join(holding, "seed")
+            .where((F.col("regions") <= limit) | (F.col("n_words") <= 2 * RUN_WORDS)).select("item_id", "seed"))
+    close = regions.select("doc_id", "start", F.explode("pairs").alias("seed"))
+    both = found.join(rare, "seed").unionByName(close.join(items.select("item_id", F.explode("pairs").alias("seed")), "seed"))
+    return both.select("doc_id", "start", "item_id").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and ``end_word`` of each item found in a document.
 
     The score is the alignment score over the item's words: 1 for a full copy. Words are
-    compared without regard to the case of A-Z. Items under four words are too short to
-    prove a leak and are not searched, nor are copies without three neighbouring words of
-    the item; null and empty texts match nothing. Of repeated rows, or several places in a
-    document, the best score counts once. Documents without an id cannot be reported and are
-    left out.
+    compared without regard to the case of A-Z. Not found are copies without three neighbouring
+    words of the item, and those with only one such run, if many documents hold it. Items of
+    one or two words are found where they are the whole text. Null and empty texts match
+    nothing. Of repeated rows, or several places in a document, the best score counts once.
+    Documents without an id cannot be reported and are left out.
     """
     items = python_stage(benchmark.select(F.col("item_id").cast("long"), "text"), _item_rows,
-                         "item_id LONG, item_words BINARY, n_words INT, runs ARRAY<LONG>")
-    items = materialize(items.where(F.col("n_words") >= SHORTEST_ITEM), "benchmark_items")
+                         "item_id LONG, item_words BINARY, n_words INT, runs ARRAY<LONG>, pairs ARRAY<LONG>")
+    items = materialize(items.where("n_words > 0"), "benchmark_items")
     margin = items.agg(F.max("n_words")).first()[0] or 0
-    regions = materialize(_regions(docs.where("doc_id IS NOT NULL"), _run_filter(items), margin), "leak_regions")
-    found = regions.select("doc_id", "start", F.explode("runs").alias("run"))
-    runs = items.select("item_id", F.explode("runs").alias("run"))
-    pairs = found.join(runs, "run").select("doc_id", "start", "item_id").distinct()
-    pairs = (pairs.join(regions.drop("runs").distinct(), ["doc_id", "start"])
+    docs = docs.where("doc_id IS NOT NULL")
+    regions = materialize(_regions(docs, _run_filter(items), margin), "leak_regions")
+    pairs = (seeded_pairs(regions, items, docs.count())
+             .join(regions.select("doc_id", "start", "words").distinct(), ["doc_id", "start"])
              .join(items.select("item_id", "item_words"), "item_id")
              .select("doc_id", "item_id", "start", "item_words", "words"))
     scored = python_stage(pairs, _score, "doc_id LONG, item_id LONG, score DOUBLE, end_word LONG")
