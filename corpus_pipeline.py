@@ -3,32 +3,48 @@
 ``run`` applies the stages in order. Each one works on everything its predecessor kept and
 is written to the shared folder before the next one starts, so a lost executor never costs
 more than one stage.
+
+Documents are told apart by id and text together. Ids may be null or repeated: what happens to
+one row does not touch another with the same id. Empty tables stay empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railprice.llm import jaccard, language, leaks, mixing, shards
 from railprice.llm.common import documents
 from railprice.session import materialize
 
 
+ROW = "xxhash64(doc_id, text)"
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` with an id of their own for each pair of id and text."""
+    return docs.select(F.expr(ROW).alias("doc_id"), "text")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
+    """Drop documents in which no language can be told: texts that are null or have no letter,
+    and those that could as well be in several languages. The labelled documents teach the
+    languages; without labels, all texts with letters stay."""
     return language.with_known_language(docs, docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones, once."""
-    others = jaccard.similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group of similar ones. Repeated rows count as similar."""
+    others = jaccard.similar_documents(by_row(docs)).where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    return (docs.withColumn("_row", F.expr(ROW)).join(others.distinct(), "_row", "left_anti")
+            .dropDuplicates(["_row"]).select(docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, edited or not."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    return docs.join(leaks.find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    leaked = leaks.find_leaks(by_row(docs), benchmark).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", F.expr(ROW)).join(leaked, "_row", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
