@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railprice.operators import pages, rendered
 from railprice.plans import (booking, channels, comparisons, fare_table, lead_time, log_repair, models,
-                             page_loads, rollups, searches, strategy, timetable, trajectory)
+                             page_loads, report, rollups, searches, strategy, timetable, trajectory)
 from railprice.session import fresh_dir, materialize
 from railprice.schema import FARE_COLUMNS
 from railprice.sources import fare_logs, fare_store
@@ -493,6 +493,12 @@ def lead_time_report_all_sources(spark: SparkSession, data_dir: str) -> DataFram
     return fare_table.lead_time_report(all_source_fares(spark, data_dir))
 
 
+def price_analysis_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Lead times, departure periods and the reseller's gap over every fare source, written
+    under ``root`` (a new folder by default) as one table per section."""
+    return report.price_analysis_report(spark, all_source_fares(spark, data_dir), root or fresh_dir(spark, "price_report"))
+
+
 def build_fare_table(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Rebuild the fare table from every source into ``table_root`` (a new folder
     under the shared folder by default), keep rejected log lines in quarantine beside it, and

@@ -28,6 +28,7 @@ BATCH_JOBS = [
     "repair_fare_history", "recover_misheaded_logs", "repeated_log_appends", "carrier_price_comovement",
     "return_route_parity", "like_for_like_price_index", "cheapest_connections", "booking_rule_backtest",
     "buy_or_wait_model", "scrape_health_by_day", "load_pages_with_ledger", "build_fare_table",
+    "price_analysis_report",
 ]
 
 
