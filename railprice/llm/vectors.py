@@ -2,7 +2,8 @@
 
 The vectors of a label are dealt to shards of bounded size, and each shard gets a
 hierarchical graph: layers of ever fewer vectors, each linked to diverse near neighbours.
-Every vector is searched in every shard of its label. A search keeps a beam of best
+The graph is built once and written, then searched by blocks of vectors. Shards so small that
+a beam would hold a good part of them are compared whole instead. Every vector is searched in every shard of its label. A search keeps a beam of best
 vectors. The beam is widened while a link may lie beyond it, and for all vectors until an
 audit against brute force finds the recall it asks for. Cosines of found links are verified
 in double precision.
@@ -10,6 +11,8 @@ in double precision.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -164,6 +167,30 @@ def _join(above: np.ndarray, members: np.ndarray) -> None:
     above[tops] = above[members] = tops.min()
 
 
+def _unit(column) -> np.ndarray:
+    """The vectors of an Arrow list column, scaled to length 1."""
+    vectors = column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+GRAPHS = "label_key LONG, shard LONG, ids ARRAY<LONG>, copies ARRAY<LONG>, vectors BINARY, graph BINARY"
+
+
+def _graph(table: pa.Table) -> pa.Table:
+    """One shard with its graph, as one row."""
+    vectors = _unit(table.column("embedding"))
+    return pa.table({
+        "label_key": table.column("label_key")[:1], "shard": table.column("shard")[:1],
+        "ids": [table.column("node").to_numpy()], "copies": [table.column("copies").to_numpy()],
+        "vectors": [vectors.tobytes()], "graph": [pickle.dumps(SmallWorld(vectors.astype(np.float32)))]})
+
+
+def _block(table: pa.Table) -> pa.Table:
+    """One block of queries, as one row."""
+    return pa.table({"label_key": table.column("label_key")[:1], "block": table.column("block")[:1],
+                     "query_ids": [table.column("node").to_numpy()], "queries": [_unit(table.column("embedding")).tobytes()]})
+
+
 def _links(least: float):
     """Search one block of queries in one shard; both come as one row.
 
@@ -171,12 +198,11 @@ def _links(least: float):
     join it to, and how many links its own search found.
     """
     def find(table: pa.Table) -> pa.Table:
-        row = table.to_pylist()[0]
-        ids, query_ids = (np.array(row[k], dtype=np.int64) for k in ("ids", "query_ids"))
-        copies = np.array(row["copies"], dtype=np.int64)
-        shard, queries = (np.array(row[k], dtype=np.float64) for k in ("vectors", "queries"))
-        shard, queries = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (shard, queries))
-        graph = SmallWorld(shard.astype(np.float32))
+        row = {name: table.column(name)[0] for name in table.column_names}
+        ids, query_ids, copies = (row[name].values.to_numpy() for name in ("ids", "query_ids", "copies"))
+        shard, queries = (np.frombuffer(row[name].as_py()).reshape(len(rows), -1)
+                          for name, rows in (("vectors", ids), ("queries", query_ids)))
+        graph = pickle.loads(row["graph"].as_py())
         nodes, place = np.unique(np.concatenate((ids, query_ids)), return_inverse=True)
         above, links = np.arange(len(nodes)), np.zeros(len(nodes), dtype=np.int64)
         for i, near in enumerate(graph.above(queries.astype(np.float32), least - 1e-4)):
@@ -212,15 +238,14 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
     dims = F.size("key.embedding")
     counts = distinct.groupBy("key.label", dims.alias("dims")).agg(F.count("*").alias("n"))
     placed = (distinct.select("key.label", dims.alias("dims"), "key.embedding", "node", "copies")
-              .join(counts, ["label", "dims"])
+              .join(counts, ["label", "dims"]).withColumn("label_key", F.xxhash64("label", "dims"))
               .withColumn("shard", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / SHARD_VECTORS)))
-              .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("n") / QUERY_VECTORS))))
-    shards = placed.groupBy("label", "dims", "shard").agg(
-        F.collect_list("node").alias("ids"), F.collect_list("copies").alias("copies"), F.collect_list("embedding").alias("vectors"))
-    blocks = placed.groupBy("label", "dims", "block").agg(
-        F.collect_list("node").alias("query_ids"), F.collect_list("embedding").alias("queries"))
-    searches = shards.join(blocks, ["label", "dims"])
-    found = materialize(searches.groupBy("label", "dims", "shard", "block").applyInArrow(
+              .withColumn("block", F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("n") / QUERY_VECTORS)))
+              .select("label_key", "shard", "block", "node", "copies", "embedding"))
+    graphs = materialize(placed.groupBy("label_key", "shard").applyInArrow(_graph, GRAPHS), "vector_graphs")
+    blocks = placed.groupBy("label_key", "block").applyInArrow(
+        _block, "label_key LONG, block LONG, query_ids ARRAY<LONG>, queries BINARY")
+    found = materialize(graphs.join(blocks, "label_key").groupBy("label_key", "shard", "block").applyInArrow(
         _links(least), "a LONG, b LONG, links LONG"), "vector_links")
     groups = connected_components(found.select("a", "b")).toDF("node", "component")
     linked = (distinct.join(found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")

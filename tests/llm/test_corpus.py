@@ -108,6 +108,7 @@ def test_similar_vectors_equal_brute_force(spark):
     table += [(480, table[0][1], 0), (481, None, 0), (482, [0.0] * 16, 0), (483, table[0][1], None), (484, [float("nan")] * 16, 0)]
     got = {r[0]: (r[1], r[2]) for r in vectors.similar_vectors(
         spark.createDataFrame(table, "vec_id LONG, embedding ARRAY<DOUBLE>, label INT")).collect()}
+    assert vectors.similar_vectors(spark.createDataFrame([], "vec_id LONG, embedding ARRAY<DOUBLE>, label INT")).count() == 0
     usable = table[:481]
     unit = np.array([v for _, v, _ in usable])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
@@ -122,6 +123,25 @@ def test_similar_vectors_equal_brute_force(spark):
     assert {i: got[i][1] for i in expected} == {i: g for i, (_, g) in expected.items()}
 
 
+def test_large_shards_are_searched_by_graph(spark, monkeypatch):
+    """Pairs and triples of near vectors among 3,000 far ones, over two blocks of queries."""
+    monkeypatch.setattr(vectors, "QUERY_VECTORS", 2000)
+    made = np.random.default_rng(5)
+    points = made.normal(size=(3000, 24))
+    points[2700:2900] = points[:200] + made.normal(size=(200, 24)) * 0.05
+    points[2900:] = points[:100] + made.normal(size=(100, 24)) * 0.05
+    looked = vectors.SmallWorld((points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32))
+    assert vectors.FIRST_BEAM < len(looked.vectors) // 40
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.similar_vectors(
+        spark.createDataFrame([(i, p.tolist(), 1) for i, p in enumerate(points)], "vec_id LONG, embedding ARRAY<DOUBLE>, label INT")).collect()}
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.93
+    true = {i: (int(n.sum()) - 1, int(np.flatnonzero(n).min())) for i, n in enumerate(near)}
+    linked = [i for i, (n, _) in true.items() if n]
+    assert len(linked) >= 500 and np.mean([got[i] == true[i] for i in linked]) >= 0.98
+    assert all(got[i] == (0, i) for i in true if i not in linked)
+
+
 def test_vectors_in_a_chain_are_one_group(spark):
     chain = [(i, [float(np.cos(np.radians(d))), float(np.sin(np.radians(d)))], 0) for i, d in ((1, 0), (5, 20), (6, 40), (2, 60))]
     got = vectors.similar_vectors(spark.createDataFrame(chain, "vec_id LONG, embedding ARRAY<DOUBLE>, label INT")).collect()
@@ -157,6 +177,28 @@ def test_mixture_meets_its_targets(docs):
     assert sorted(order) == list(range(1000)) and (mixing.permute(order, 1000, 5, inverse=True) == np.arange(1000)).all()
 
 
+def test_targets_equal_those_worked_out_by_hand(spark, none):
+    """1,000 words give 1,500 for weights 5, 2, 1 and 5. One part of 13 is 115.4 words, too many for
+    b and the unnamed source, which stop at 200 and 400. The other 900 make 150 words a part."""
+    words = {"a": 400, "b": 100, "c": 300, None: 200}
+    made = [(i, "w " * (n // 10), None, source, None, None) for source, n in words.items() for i in range(10)]
+    docs = spark.createDataFrame(made, SCHEMA)
+    got = {r["source_size"]: r["target"] for r in mixing.mix_sources(docs).collect()}
+    assert got == pytest.approx({400: 750, 100: 200, 300: 150, 200: 400})
+    assert mixing.mix_sources(none).count() == mixing.mix_blocks(none).count() == 0
+
+
+def test_the_mix_holds_what_the_counts_say(docs):
+    counts = mixing.mix_sources(docs, outputs=4, block_words=50).toPandas()
+    pieces = mixing.mix_blocks(docs, outputs=4, block_words=50).toPandas()
+    assert set(pieces["output"]) == {0, 1, 2, 3} and pieces.groupby(["source", "slot"], dropna=False)["n_words"].sum().max() <= 50
+    taken = counts.groupby("doc_id", dropna=False)["taken"].sum()
+    assert pieces.groupby("doc_id", dropna=False)["n_words"].sum().rename("taken").equals(taken[taken > 0])
+    sizes = counts.groupby("doc_id")["size"].max()
+    known = pieces.dropna(subset="doc_id")
+    assert (known["first_word"] + known["n_words"] <= known["doc_id"].map(sizes)).all()
+
+
 def test_leaks_are_found_when_edited(spark, none):
     item = text(20, 40).split()
     edited = " ".join("changed" if i % 9 == 4 else w for i, w in enumerate(item))
