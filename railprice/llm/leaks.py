@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from railprice.llm.common import python_stage
 from railprice.llm.words import LOWER, mix, sequence_hash, signed, unsigned, utf8, window_hashes, word_hashes
-from railprice.session import materialize
+from railprice.session import broadcast_if_small, materialize
 
 # With every fourth word replaced, a copy still scores over a half and has runs of three.
 RUN_WORDS = 3
@@ -156,7 +156,9 @@ def seeded_pairs(regions: DataFrame, items: DataFrame, documents: int) -> DataFr
     rare = (items.select("item_id", "n_words", F.explode("runs").alias("seed")).join(holding, "seed")
             .where((F.col("regions") <= limit) | (F.col("n_words") <= 2 * RUN_WORDS)).select("item_id", "seed"))
     close = regions.select("doc_id", "start", F.explode("pairs").alias("seed"))
-    both = found.join(rare, "seed").unionByName(close.join(items.select("item_id", F.explode("pairs").alias("seed")), "seed"))
+    pairs = items.select("item_id", F.explode("pairs").alias("seed"))
+    # Seeds that very many documents hold stay where they are while the items' seeds are few.
+    both = found.join(broadcast_if_small(rare), "seed").unionByName(close.join(broadcast_if_small(pairs), "seed"))
     return both.select("doc_id", "start", "item_id").distinct()
 
 

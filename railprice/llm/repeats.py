@@ -1,8 +1,9 @@
-"""Removing passages that an earlier document already has (relative Lempel-Ziv parsing).
+"""Removing passages that an earlier document already has.
 
-Documents are parsed against an index of the phrases of all documents. The index is cut
-into blocks by hash, so every document meets every block, and no block or document is ever
-matched against all others. A document's phrases follow from its words alone: each window
+Documents are looked up in an index of the phrases of all documents. It stands in for relative
+Lempel-Ziv parsing: taking the longest factor in every reference block would match each
+document against all text before it. The index is cut into blocks by hash instead, and finds
+the same repeated windows. A document's phrases follow from its words alone: each window
 of words is anchored at the smallest hash among its short word runs, and the windows with
 the same anchor form a phrase.
 
