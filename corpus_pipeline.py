@@ -4,8 +4,8 @@
 is written to the shared folder before the next one starts, so a lost executor never costs
 more than one stage.
 
-Documents are told apart by id and text together. Ids may be null or repeated: what happens to
-one row does not touch another with the same id. Empty tables stay empty.
+Ids may be null or repeated: what happens to one row does not touch another with the same id,
+unless their texts are equal, too. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -15,15 +15,17 @@ from pyspark.sql import functions as F
 
 from railprice.llm import jaccard, language, leaks, mixing, shards
 from railprice.llm.common import documents
-from railprice.session import materialize
-
-
-ROW = "xxhash64(doc_id, text)"
+from railprice.session import broadcast_if_small, materialize
 
 
 def by_row(docs: DataFrame) -> DataFrame:
-    """The texts of ``docs`` with an id of their own for each pair of id and text."""
-    return docs.select(F.expr(ROW).alias("doc_id"), "text")
+    """``docs`` with a column ``_row`` that stands for one document: its id or, where that is null
+    or repeated, a hash of id and text."""
+    counts = docs.groupBy(F.col("doc_id").alias("_id")).count()
+    unclear = materialize(counts.where("count > 1 OR _id IS NULL").select("_id", F.lit(True).alias("_unclear")), "unclear_ids")
+    row = F.when(F.col("_unclear"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id"))
+    return (docs.join(broadcast_if_small(unclear), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+            .select(*docs.columns, row.alias("_row")))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,16 +37,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of similar ones. Repeated rows count as similar."""
-    others = jaccard.similar_documents(by_row(docs)).where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
-    return (docs.withColumn("_row", F.expr(ROW)).join(others.distinct(), "_row", "left_anti")
-            .dropDuplicates(["_row"]).select(docs.columns))
+    rows = by_row(docs)
+    groups = jaccard.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, edited or not."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    leaked = leaks.find_leaks(by_row(docs), benchmark).select(F.col("doc_id").alias("_row")).distinct()
-    return docs.withColumn("_row", F.expr(ROW)).join(leaked, "_row", "left_anti").select(docs.columns)
+    rows = by_row(docs)
+    leaked = leaks.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(leaked.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
