@@ -46,7 +46,8 @@ def gram_presence(text: str) -> np.ndarray:
 
 def _unit(present: np.ndarray) -> np.ndarray:
     rows = present.astype(np.float32)
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows
 
 
 class LanguageModel:
@@ -54,13 +55,15 @@ class LanguageModel:
 
     def __init__(self, present: np.ndarray, labels: np.ndarray):
         self.languages = sorted(set(labels))
-        texts = _unit(present)
         chosen = [i for name in self.languages for i in np.flatnonzero(labels == name)[:TRAINING_TEXTS // 5]]
-        self.landmarks = texts[chosen].T.copy()
+        self.landmarks = _unit(present[chosen]).T
         values, vectors = np.linalg.eigh((self.landmarks.T @ self.landmarks).astype(np.float64))
         solid = values > 1e-6 * values[-1]
         to_features = vectors[:, solid] / np.sqrt(values[solid])
-        features = np.column_stack((texts @ self.landmarks @ to_features, np.ones(len(texts))))
+        # In batches, as the sets of all texts as numbers would take the driver's memory.
+        kernel = np.concatenate([_unit(present[at:at + BATCH_TEXTS]) @ self.landmarks
+                                 for at in range(0, len(present), BATCH_TEXTS)])
+        features = np.column_stack((kernel @ to_features, np.ones(len(present))))
         wanted = np.where(labels[:, None] == np.array(self.languages), 1.0, -1.0)
         # Languages weigh the same, however many texts each has.
         weight = np.array([1 / np.sum(labels == name) for name in labels])[:, None]
@@ -101,9 +104,9 @@ def train_language_model(docs: DataFrame) -> LanguageModel | None:
     sample = python_stage(chosen, pack, "lang STRING, grams BINARY").toPandas().sort_values(["lang", "grams"])
     if sample.empty:
         return None
+    sample = sample.iloc[np.random.default_rng(0).permutation(len(sample))]
     present = np.unpackbits(np.stack([np.frombuffer(g, np.uint8) for g in sample["grams"]]), axis=1)
-    order = np.random.default_rng(0).permutation(len(sample))
-    return LanguageModel(present[order], sample["lang"].to_numpy(dtype=object)[order])
+    return LanguageModel(present, sample["lang"].to_numpy(dtype=object))
 
 
 def _predictions(model: LanguageModel | None, texts: list) -> tuple[list[str], np.ndarray]:
