@@ -212,3 +212,32 @@ def rank_documents(docs: DataFrame, items: DataFrame, count: int = 10) -> DataFr
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("item_id", "rank", "doc_id", "score"))
+
+
+# DuckDB statement of the ten best documents for each item, over views named documents and
+# benchmark.
+RANK_DOCUMENTS_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                             '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM documents
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf)::BIGINT AS n FROM counts GROUP BY doc_id
+), totals AS (
+    SELECT count(*) AS texts, sum(n)::BIGINT AS words FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * any_value(texts) + 2) / (2 * count(*) + 1)))::BIGINT AS weight FROM counts, totals GROUP BY term
+), asked AS (
+    SELECT DISTINCT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                                       '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM benchmark
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * texts) // words))))::BIGINT AS score
+    FROM asked JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id), totals
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -7,10 +7,11 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 
-from railprice.llm import licenses, search, whitening
+from railprice.llm import jobs, licenses, search, whitening
 
 SCHEMA = "doc_id LONG, text STRING, rank INT, score STRING"
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -118,3 +119,11 @@ def test_phrases_and_changed_notices_are_found(spark):
     no_phrases = licenses.find_licenses(spark.createDataFrame(rows[-1:], SCHEMA), phrases={}).first()
     assert no_phrases["labels"] == "gpl" and 0.8 <= no_phrases["score"] < 1
     assert licenses.find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_search_matches_reference_sql(spark, sf001):
+    tables = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        tables.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+    expected = tables.execute(search.RANK_DOCUMENTS_SQL).fetchall()
+    assert expected and sorted(expected) == sorted(map(tuple, jobs.benchmark_search(spark, sf001).collect()))
