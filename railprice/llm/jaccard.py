@@ -37,7 +37,9 @@ MARGIN = 0.02
 FREQUENCY_BITS = 16
 # A little above 1 / similarity, so that rounding never separates similar sizes by two bands.
 BAND_RATIO = 1.26
+# One task compares a cell: so many documents with so many shingles in all, about 12 MB of text.
 CELL_DOCUMENTS = 1000
+CELL_SHINGLES = 2_000_000
 COMMON_PIVOTS = 16
 
 
@@ -140,6 +142,12 @@ def group_region(sets: list[np.ndarray]) -> np.ndarray:
     return group
 
 
+def _cells(documents, shingles):
+    """Into how many cells to cut ``documents`` with so many ``shingles``."""
+    cells = F.greatest(F.ceil(documents / CELL_DOCUMENTS), F.ceil(shingles / CELL_SHINGLES))
+    return F.least(documents, cells).cast("int")
+
+
 def _links(cells: DataFrame) -> DataFrame:
     """Links between documents of the same cell, as ``a`` and ``b``: each to its group's first."""
     def join(table: pa.Table) -> pa.Table:
@@ -182,8 +190,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     nodes = materialize(members.select("node").distinct(), "region_documents")
     texts = python_stage(rows.join(nodes, F.col("doc_id") == F.col("node"), "left_semi"),
                          _keyed_texts, "set_key LONG, text STRING").dropDuplicates(["set_key"])
-    cells = F.ceil(F.col("documents") / CELL_DOCUMENTS).cast("int")
-    placed = members.withColumn("cells", cells).withColumn("cell", F.pmod(F.xxhash64("set_key"), F.col("cells")).cast("int"))
+    placed = members.withColumn("cells", _cells(F.col("documents"), F.col("shingles"))).withColumn("cell", F.pmod(F.xxhash64("set_key"), F.col("cells")).cast("int"))
     placed = materialize(placed.join(texts, "set_key").drop("set_key"), "region_cells")
     large = placed.where("cells > 1")
     links = _links(placed.select("region", "cell", "node", "text").union(_common_pivots(large)))
@@ -216,18 +223,19 @@ def _first_regions(members: DataFrame) -> DataFrame:
                .where("documents > 1 AND guest = 0").select("region"))
     onwards = Window.partitionBy("set_key", "guest").orderBy(F.desc("region"))
     return (members.join(crowded, "region").withColumn("rest", F.sum("shared").over(onwards))
-            .where(F.col("rest") >= shared_at_least(F.col("size"))).select("set_key", "node", "guest", "region"))
+            .where(F.col("rest") >= shared_at_least(F.col("size"))).select("set_key", "node", "size", "guest", "region"))
 
 
 def _useful_regions(members: DataFrame) -> DataFrame:
     """Members of the regions where documents can meet that have not met elsewhere, with the
-    number of ``documents`` there. Guests alone have met in their own band, and of regions with
+    number of ``documents`` and ``shingles`` there. Guests alone have met in their own band, and of regions with
     the same members one is enough."""
     regions = (members.groupBy("region").agg(
-                   F.count("*").alias("documents"), F.min("guest").alias("guest"),
+                   F.count("*").alias("documents"), F.sum("size").alias("shingles"), F.min("guest").alias("guest"),
                    F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("two"))
                .where("documents > 1 AND guest = 0")
-               .groupBy("documents", "one", "two").agg(F.min("region").alias("region")).select("region", "documents"))
+               .groupBy("documents", "shingles", "one", "two").agg(F.min("region").alias("region"))
+               .select("region", "documents", "shingles"))
     return members.join(regions, "region").drop("guest")
 
 
@@ -238,9 +246,14 @@ def _keyed_texts(batches):
 
 
 def _common_pivots(large: DataFrame) -> DataFrame:
-    """The first documents of each region in cells, once for every other cell."""
+    """The first documents of each region in cells, once for every other cell. Of long ones,
+    fewer are taken."""
     first = Window.partitionBy("region").orderBy("node")
-    chosen = large.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= COMMON_PIVOTS)
+    ranked = large.select("region", "node", "size", "cell", "cells").withColumn("rank", F.row_number().over(first))
+    ranked = (ranked.where(F.col("rank") <= COMMON_PIVOTS)
+              .withColumn("shingles", F.sum("size").over(first.rowsBetween(Window.unboundedPreceding, 0)))
+              .where((F.col("rank") == 1) | (F.col("shingles") <= CELL_SHINGLES // 2)))
+    chosen = large.join(ranked.select("region", "node"), ["region", "node"])
     return (chosen.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).where("to != cell")
             .select("region", F.col("to").alias("cell"), "node", "text"))
 
@@ -251,7 +264,7 @@ def _left_apart(large: DataFrame, groups: DataFrame) -> DataFrame:
     main = (grouped.groupBy("region", "component").count().groupBy("region")
             .agg(F.max(F.struct("count", "component")).alias("main")).select("region", "main.component"))
     apart = grouped.join(main, ["region", "component"], "left_anti")
-    counts = apart.groupBy("region").agg(F.ceil(F.count("*") / CELL_DOCUMENTS).cast("int").alias("rows_"))
+    counts = apart.groupBy("region").agg(_cells(F.count("*"), F.sum("size")).alias("rows_"))
     # A grid: documents apart fill rows, the whole region fills columns.
     row = F.pmod(F.xxhash64("node"), F.col("rows_")).cast("int")
     asking = (apart.join(counts, "region").withColumn("column", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))

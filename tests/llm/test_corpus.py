@@ -73,9 +73,10 @@ def test_repeats_equal_brute_force(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
-@pytest.mark.parametrize("cell", [1000, 2])
-def test_similar_documents_equal_brute_force(docs, none, monkeypatch, cell):
+@pytest.mark.parametrize("cell, shingles", [(1000, 2_000_000), (2, 2_000_000), (1000, 100)])
+def test_similar_documents_equal_brute_force(docs, none, monkeypatch, cell, shingles):
     monkeypatch.setattr(jaccard, "CELL_DOCUMENTS", cell)
+    monkeypatch.setattr(jaccard, "CELL_SHINGLES", shingles)
     sets = {}
     for doc, words in ((r[0], (r[1] or "").lower().split()) for r in rows()):
         if doc is not None:
