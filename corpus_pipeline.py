@@ -2,7 +2,7 @@
 
 ``run`` applies the stages in order. Each one works on everything its predecessor kept and
 is written to the shared folder before the next one starts, so a lost executor never costs
-more than one stage.
+more than one stage. The tables that a stage needs in between are removed after it.
 
 Ids may be null or repeated: what happens to one row does not touch another with the same id,
 unless their texts are equal, too. Empty tables stay empty.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from railprice.llm import jaccard, language, leaks, mixing, shards
 from railprice.llm.common import documents
-from railprice.session import broadcast_if_small, materialize
+from railprice.session import broadcast_if_small, materialize, temporary_tables
 
 
 def by_row(docs: DataFrame) -> DataFrame:
@@ -74,5 +74,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents of ``sf_dir`` after all stages, with their ``shard``."""
     docs = documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), "corpus_stage")
+        with temporary_tables(spark):
+            docs = materialize(stage(spark, docs, sf_dir), "corpus_stage", keep=True)
     return docs

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from pyspark.sql import functions as F
 # Rows below which a join side may be broadcast. A page manifest or a header table
 # under this bound is a few megabytes at most.
 BROADCAST_ROW_LIMIT = 200_000
+# Tables written by ``materialize`` in the current ``temporary_tables`` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
 
 def build_session(master: str = "local[*]", app_name: str = "railprice",
@@ -92,11 +97,30 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block when it ends, also after
+    an error. What is needed later has to be written in the block with ``keep=True``."""
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet to a fresh folder under the shared folder and
     read it back, cutting its lineage: later uses (size checks, several joins) read
     the written table instead of recomputing its plan. Meant for small derived tables
-    that several steps of one job read."""
+    that several steps of one job read. They stay in the shared folder, except in a
+    ``temporary_tables`` block without ``keep``."""
     path = fresh_dir(df.sparkSession, purpose)
+    made = _temporary.get()
+    if made is not None and not keep:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
