@@ -147,7 +147,7 @@ def cheapest_connections(fares: DataFrame) -> DataFrame:
     legs = fares.where("price IS NOT NULL AND departure_station != arrival_station")
     leaves, arrives = clock_minutes(F.col("departure_time")), clock_minutes(F.col("arrival_time"))
     first = _no_better(legs.where(arrives > leaves), arrives)
-    second = _no_better(legs.where(arrives.isNotNull()), -leaves)
+    second = _no_better(legs.where(leaves.isNotNull() & arrives.isNotNull()), -leaves)
     first = first.select("departure_station", F.col("arrival_station").alias("via"), *TRIP,
                          F.col("_time").alias("_arrives"), F.col("price").alias("_first"))
     second = second.select(F.col("departure_station").alias("via"), "arrival_station", *TRIP,

@@ -45,7 +45,7 @@ def test_the_change_of_trains_needs_half_an_hour(spark):
     day = dt.date(2026, 8, 1)
     rows = [fare(10, day, end="Cuenca"), fare(5, day, arr="10:31", end="Cuenca"), fare(7, day, dep="23:50", arr="00:40", end="Cuenca"),
             fare(20, day, start="Cuenca", dep="10:30", arr="12:00"), fare(30, day, start="Cuenca", dep="11:01", arr="00:30"),
-            fare(1, day, start="Cuenca", dep="12:00", end="Madrid"), fare(50, day)]
+            fare(1, day, start="Cuenca", dep="12:00", end="Madrid"), fare(2, day, start="Cuenca", dep=None), fare(50, day)]
     got = [tuple(r) for r in strategy.cheapest_connections(spark.createDataFrame(rows, FARE_SCHEMA)).collect()]
     assert got == [("Madrid", "Sevilla", rows[0][8], day, "Cuenca", Decimal(30), Decimal(50))]
 
