@@ -102,6 +102,16 @@ def test_widespread_lines_go(spark, none):
     assert lines.remove_widespread_lines(none).count() == 0
 
 
+def test_lines_near_the_threshold_are_counted_exactly(spark):
+    """Each line stands on as many sites as its name says; 300 are too many."""
+    spreads = (200, 285, 299, 300, 301, 315, 400)
+    made = [(i, "\n".join(f"on {n}" for n in spreads if i % 400 < n), None, f"site{i % 400}", None, None) for i in range(800)]
+    got = lines.remove_widespread_lines(spark.createDataFrame(made, SCHEMA), min_sites=300).collect()
+    expected = [(i, sum(i % 400 < n for n in spreads), sum(i % 400 < n for n in spreads if n >= 300),
+                 "\n".join(f"on {n}" for n in spreads if i % 400 < n < 300)) for i in range(800)]
+    assert sorted(map(tuple, got)) == expected
+
+
 def test_similar_vectors_equal_brute_force(spark):
     made = np.random.default_rng(3)
     points = np.repeat(made.normal(size=(40, 16)), 12, axis=0) + made.normal(size=(480, 16)) * 0.25
