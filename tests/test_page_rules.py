@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
@@ -140,3 +141,13 @@ def test_only_pages_of_the_site_are_parsed(spark):
     snapshots = spark.createDataFrame([(1, 5, "x"), (2, 6, "x"), (3, 7, "x"), (4, None, "x")], PAGE_SCHEMA)
     log = spark.createDataFrame([(i, site, "A", "B", DAY, 1, DAY, "ok") for i, site in ((5, "Renfe"), (6, "Ouigo"), (7, "Renfe"))], SEARCH_SCHEMA)
     assert {r["snapshot_id"] for r in pages.pages_of_site(snapshots, log, "Renfe").collect()} == {1, 3}
+
+
+def test_a_worker_holds_the_cards_of_few_pages_at_once():
+    """Memory follows the pages held together, not the size of Spark's batches."""
+    n = 3 * pages.PAGES_AT_ONCE + 5
+    batch = pa.RecordBatch.from_pydict({"snapshot_id": list(range(n)), "search_id": [1] * n, "html": [RENFE_PAGE, None] * (n // 2) + [OUIGO_PAGE] * (n % 2)})
+    parsed = list(pages._parse_batches([batch, batch.slice(0, 0)]))
+    assert max(b.num_rows for b in parsed) <= pages.PAGES_AT_ONCE
+    assert [i for b in parsed for i in b["snapshot_id"].to_pylist()] == list(range(n))
+    assert [len(c) for b in parsed for c in b["cards"].to_pylist()] == [2, 0] * (n // 2) + [2] * (n % 2)
