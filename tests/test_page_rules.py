@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
-from railprice.functions.html_cards import parse_page
+from railprice.functions.html_cards import CardParser, parse_page
 from railprice.operators import pages
 
 SEARCH_SCHEMA = ("search_id BIGINT, scrapping_web STRING, origin STRING, destination STRING, "
@@ -151,3 +151,20 @@ def test_a_worker_holds_the_cards_of_few_pages_at_once():
     assert max(b.num_rows for b in parsed) <= pages.PAGES_AT_ONCE
     assert [i for b in parsed for i in b["snapshot_id"].to_pylist()] == list(range(n))
     assert [len(c) for b in parsed for c in b["cards"].to_pylist()] == [2, 0] * (n // 2) + [2] * (n % 2)
+
+
+@pytest.mark.parametrize("page", [
+    OUIGO_PAGE, RENFE_PAGE, TRAINLINE_PAGE, RENFE_PAGE + OUIGO_PAGE[:-60], RENFE_PAGE.replace('"', "'"),
+    "<!DOCTYPE html><!-- <div> > --><p>a &lt; b<p>" + RENFE_PAGE.replace('class="row', 'ID=a class="row') + "<script>",
+    RENFE_PAGE.replace("<div>08:10 h", "<style media='x'>div > p </b></style><div title='a > b' hidden>08:10 < h &amp", 1),
+])
+def test_plain_tags_read_as_by_the_standard_parser(page):
+    """Made-up pages, some with broken markup."""
+    expected, found = CardParser(), CardParser()
+    expected.feed(page)
+    expected.close()
+    found.read(page)
+    cards = [[(c.order, c.site, c.card_id, c.text, c.lines, c.times, c.price_text, c.carrier_text, c.fare_text)
+              for c in parser.cards] for parser in (expected, found)]
+    assert cards[0] == cards[1] and expected.labels == found.labels
+    assert cards[0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from railprice.operators import pages as page_rules
 from railprice.plans import fare_table, page_loads, searches
 from railprice.schema import FARE_COLUMNS, FARE_LOG_HEADER, FARE_SCHEMA
-from railprice.sources import fare_store
+from railprice.sources import fare_store, page_files
 from railprice.streaming import logs as log_streams
 from railprice.streaming import pages as page_streams
 
@@ -237,3 +237,12 @@ def test_carrier_catalog_shows_unknown_labels(spark):
     logos = spark.createDataFrame([("Imagen de Tren. Tipo de tren AVE ",), (None,)], "alt STRING")
     rows = {tuple(r) for r in page_rules.carrier_label_catalog(manifest, logos).collect()}
     assert rows == {("Trainline", "Renfe Ave", "AVE", 2), ("Trainline", "Renfe AVE", "Renfe AVE", 1), ("Renfe", "AVE", "AVE", 2)}
+
+
+def test_many_small_page_files_are_read_in_few_tasks(spark, scratch_dir):
+    for i in range(700):
+        with open(f"{scratch_dir}/{i}.html", "w") as f:
+            f.write(f"<p>{i}")
+    files = page_files.page_files(spark, scratch_dir)
+    assert files.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert {(r.file_path, r.html) for r in files.collect()} == {(f"{i}.html", f"<p>{i}") for i in range(700)}
