@@ -246,3 +246,16 @@ def test_many_small_page_files_are_read_in_few_tasks(spark, scratch_dir):
     files = page_files.page_files(spark, scratch_dir)
     assert files.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
     assert {(r.file_path, r.html) for r in files.collect()} == {(f"{i}.html", f"<p>{i}") for i in range(700)}
+
+
+def test_a_log_line_is_written_once_while_it_waits(spark, scratch_dir):
+    """Made-up log lines whose header comes last, and once more after that."""
+    line = "08:10,Madrid,10:45,Barcelona,2h35,155,37.5,Ouigo,2025-03-02,2025-03-01,Ouigo"
+    batches = [[("a.csv", 2, line)], [("a.csv", 3, line)], [("b.csv", 1, FARE_LOG_HEADER)], [("a.csv", 1, FARE_LOG_HEADER)],
+               [("a.csv", 1, FARE_LOG_HEADER), ("a.csv", 4, line)]]
+    for i, rows in enumerate(batches):
+        for _ in range(1 + (i == 3)):  # a batch may run again
+            log_streams.import_log_batch(spark, spark.createDataFrame(rows, log_streams.LINE_SCHEMA), i, scratch_dir)
+    waited = fare_store.read_batches(spark, f"{scratch_dir}/waiting", log_streams.LINE_SCHEMA)
+    assert sorted(r["line_no"] for r in waited.collect()) == [2, 3]
+    assert sorted(r["line_no"] for r in log_streams.read_imported_fares(spark, scratch_dir).collect()) == [2, 3, 4]
