@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railprice.operators import pages as page_rules
-from railprice.plans import fare_table, page_loads, searches
+from railprice.plans import fare_table, models, page_loads, searches
 from railprice.schema import FARE_COLUMNS, FARE_LOG_HEADER, FARE_SCHEMA
 from railprice.sources import fare_store, page_files
 from railprice.streaming import logs as log_streams
@@ -259,3 +259,11 @@ def test_a_log_line_is_written_once_while_it_waits(spark, scratch_dir):
     waited = fare_store.read_batches(spark, f"{scratch_dir}/waiting", log_streams.LINE_SCHEMA)
     assert sorted(r["line_no"] for r in waited.collect()) == [2, 3]
     assert sorted(r["line_no"] for r in log_streams.read_imported_fares(spark, scratch_dir).collect()) == [2, 3, 4]
+
+
+def test_training_rows_of_a_task_stay_bounded(spark):
+    rows = spark.range(0, 1000, 1, 2).select(F.lit("a.csv").alias("log_file"), F.col("id").alias("line_no"))
+    parts = models.in_bounded_parts(rows, 100)
+    assert parts.rdd.getNumPartitions() == 10 and parts.count() == 1000
+    assert max(r["count"] for r in parts.groupBy(F.spark_partition_id()).count().collect()) < 200
+    assert models.in_bounded_parts(rows, 500).rdd.getNumPartitions() == 2
