@@ -35,6 +35,8 @@ PAGE_SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("html", T.StringType()),
 ])
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Each part of the state is opened and saved in every batch, however few rows it gets.
+STATE_PARTS_PER_CORE = 2
 
 
 def page_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -45,10 +47,19 @@ def page_stream(spark: SparkSession, landing: str, files_per_batch: int | None =
 
 
 def _start(stream: DataFrame, checkpoint: str, sink, output_mode: str = "append") -> StreamingQuery:
-    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    return (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    """Start a stream whose state has a few parts per core, or fewer if the session has fewer shuffle
+    partitions. A stream that was begun earlier keeps its number."""
+    conf = stream.sparkSession.conf
+    conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    partitions = conf.get("spark.sql.shuffle.partitions")
+    cores = stream.sparkSession.sparkContext.defaultParallelism
+    conf.set("spark.sql.shuffle.partitions", min(int(partitions), STATE_PARTS_PER_CORE * cores))
+    try:
+        return (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+                .option("checkpointLocation", checkpoint)
+                .trigger(availableNow=True).start())
+    finally:
+        conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 def _batch_sink(folder: str):

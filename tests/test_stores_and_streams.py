@@ -145,6 +145,22 @@ def ouigo_search(spark):
         "scrapping_date DATE, lead_days INT, departure_date DATE, status STRING")
 
 
+def test_page_stream_state_has_few_parts(spark, scratch_dir):
+    """A batch opens and saves every part of the state, so many shuffle partitions must not make many parts."""
+    landing, checkpoint = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "checkpoint")
+    spark.createDataFrame([], page_streams.PAGE_SNAPSHOT_SCHEMA).write.parquet(landing)
+    earlier = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        page_streams.start_capture_lag_monitor(
+            spark, landing, os.path.join(scratch_dir, "board"), checkpoint).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", earlier)
+    parts = [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()]
+    assert len(parts) == min(100, 2 * spark.sparkContext.defaultParallelism)
+
+
 def test_page_streams_count_a_redelivered_page_once(spark, scratch_dir):
     """The page first lands without its HTML, then twice with it, on three days."""
     landing = os.path.join(scratch_dir, "landing")
